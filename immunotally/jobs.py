@@ -17,7 +17,10 @@ from immunotally import schema as S
 from immunotally.operators.quality import duplicate_keys, null_counts, orphans, row_counts
 from immunotally.plans import sheet as sh
 from immunotally.plans import trial as tr
-from immunotally.sources.tables import read_table
+from immunotally.operators.frequency import with_percentage
+from immunotally.sources.tables import read_table, table_path, write_table
+from immunotally.streaming import feed as fd
+from immunotally.workspace import scratch_folder
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -302,3 +305,48 @@ def sheet_changes(spark: SparkSession, root: str) -> DataFrame:
 def approx_patients_per_project(spark: SparkSession, root: str) -> DataFrame:
     """Exact lines and estimated distinct patients per sheet project."""
     return sh.approx_patients_per_project(_sheet(spark, root))
+
+
+# --- the instrument count feed ---------------------------------------------------
+
+def _feed_path(root: str) -> str:
+    return table_path(root, "count_feed")
+
+
+def count_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The feed read as a stream, redelivered records removed (earliest
+    arrival of each measurement kept); checkpoint and change log in a fresh
+    scratch folder."""
+    return fd.stream_first_arrivals(spark, _feed_path(root), scratch_folder(spark, "count_feed_dedup"))
+
+
+def count_feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The feed read as a stream and reduced to the latest count per sample
+    and population; the stored counts with those keys replaced are written
+    beside the stream's checkpoint."""
+    folder = scratch_folder(spark, "count_feed_stream_upsert")
+    latest = fd.stream_latest_counts(spark, _feed_path(root), folder)
+    updated = fd.apply_latest_counts(_t(spark, root, "cell_counts"), latest)
+    write_table(updated, f"{folder}/store", "cell_counts", S.CELL_COUNTS, mode="overwrite")
+    return latest
+
+
+def count_feed_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated records and cells per population and UTC hour."""
+    return fd.hourly_counts(fd.first_arrivals(_t(spark, root, "count_feed")))
+
+
+def count_feed_late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records that arrived more than two hours after measurement."""
+    return fd.late_records(_t(spark, root, "count_feed"))
+
+
+def feed_frequency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Percentages per sample and population from the latest feed counts."""
+    latest = fd.latest_counts(_t(spark, root, "count_feed"))
+    return with_percentage(latest.select("sample_id", "population", "count"), ["sample_id"], "count")
+
+
+def feed_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Latest feed counts that differ from the stored counts."""
+    return fd.count_mismatches(fd.latest_counts(_t(spark, root, "count_feed")), _t(spark, root, "cell_counts"))

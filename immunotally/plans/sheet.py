@@ -305,7 +305,8 @@ def sheet_null_checks(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("subject").isNull()).alias("s_subject"),
         sum(F.count_if(F.col(p).isNull()) for p in S.POPULATIONS).alias("c_count"))
     patients = dedup_patients(raw).agg(F.count_if(F.col("project_id").isNull()).alias("p_project"))
-    rows = agg.crossJoin(patients)
+    # Two one-row aggregates, joined on a constant key.
+    rows = agg.withColumn("_one", F.lit(0)).join(F.broadcast(patients.withColumn("_one", F.lit(0))), "_one")
     entries = [
         ("projects", "project_id", F.lit(0)),
         ("patients", "patient_id", F.lit(0)),

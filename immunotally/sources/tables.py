@@ -25,6 +25,14 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and cast them to its types.
 
