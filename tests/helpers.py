@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -15,6 +16,8 @@ def norm(value, digits: int = 6):
         if math.isnan(value):
             return "nan"
         return round(value, digits)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     return value
