@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from immunotally import schema as S
 from immunotally.operators.quality import duplicate_keys, null_counts, orphans, row_counts
+from immunotally.operators.frequency import with_percentage
+from immunotally.plans import batch as bt
+from immunotally.plans import load as ld
 from immunotally.plans import sheet as sh
 from immunotally.plans import trial as tr
-from immunotally.operators.frequency import with_percentage
-from immunotally.sources.tables import read_table, table_path, write_table
+from immunotally.sources.tables import copy_tables, read_table, table_path, write_table
 from immunotally.streaming import feed as fd
+from immunotally.streaming.sheet_files import store_row_counts, stream_sheet_load
 from immunotally.workspace import scratch_folder
 
 
@@ -350,3 +353,79 @@ def feed_frequency_summary(spark: SparkSession, root: str) -> DataFrame:
 def feed_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Latest feed counts that differ from the stored counts."""
     return fd.count_mismatches(fd.latest_counts(_t(spark, root, "count_feed")), _t(spark, root, "cell_counts"))
+
+
+# --- loads into a store ------------------------------------------------------------
+#
+# The given store is treated as read-only: each load works on a writable copy
+# of the tables it reads, in a fresh scratch folder.
+
+def _working_store(spark: SparkSession, root: str, job: str, names=tuple(S.TABLES)) -> str:
+    store = f"{scratch_folder(spark, job)}/store"
+    copy_tables(spark, root, store, names)
+    return store
+
+
+def table_append(spark: SparkSession, root: str) -> DataFrame:
+    """The samples table after appending one row per valid sheet line."""
+    store = _working_store(spark, root, "table_append", ["samples"])
+    return ld.append_samples(_sheet(spark, root), store)
+
+
+def sheet_full_load(spark: SparkSession, root: str) -> DataFrame:
+    """All-or-nothing load of the whole sheet; returns the violations that
+    refused it (none when the tables were replaced)."""
+    store = _working_store(spark, root, "sheet_full_load")
+    return ld.full_load(_sheet(spark, root), store)
+
+
+def sheet_quarantine_load(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantining load; rows per written table."""
+    store = f"{scratch_folder(spark, 'sheet_quarantine_load')}/store"
+    return ld.quarantine_load(_sheet(spark, root), store)
+
+
+def sheet_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge of the sheet into a copy of the stored tables; rows, inserted
+    and updated keys per table."""
+    store = _working_store(spark, root, "sheet_merge_upsert")
+    return ld.merge_load(_sheet(spark, root), store)
+
+
+def sheet_file_stream_load(spark: SparkSession, root: str, landed: str) -> DataFrame:
+    """Merge export files landed under ``landed`` into a copy of the stored
+    tables as a file stream, one file per micro-batch; final rows per
+    table."""
+    folder = scratch_folder(spark, "sheet_file_stream_load")
+    store = f"{folder}/store"
+    copy_tables(spark, root, store, S.TABLES)
+    stream_sheet_load(spark, landed, store, f"{folder}/checkpoint")
+    return store_row_counts(spark, store)
+
+
+# --- batch runs -----------------------------------------------------------------
+
+def frequency_summary_export(spark: SparkSession, root: str) -> DataFrame:
+    """The frequency summary, also written as a CSV folder."""
+    out = f"{scratch_folder(spark, 'frequency_summary_export')}/frequency_summary"
+    return bt.export_frequency_summary(_t(spark, root, "cell_counts"), out)
+
+
+def responder_comparison_run(spark: SparkSession, root: str) -> DataFrame:
+    """The responder analysis with its box statistics, outliers and tests
+    written beside it; returns the significance labels."""
+    out = scratch_folder(spark, "responder_comparison_run")
+    return bt.responder_comparison(*_stored(spark, root), out)
+
+
+def baseline_breakdown_run(spark: SparkSession, root: str) -> DataFrame:
+    """The baseline subset, with its three breakdowns written beside it."""
+    out = scratch_folder(spark, "baseline_breakdown_run")
+    return bt.baseline_breakdown(_t(spark, root, "samples"), _t(spark, root, "patients"), out)
+
+
+def load_and_analyse(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantining load of the sheet, then the summary export, responder
+    comparison and baseline breakdown on the new tables."""
+    folder = scratch_folder(spark, "load_and_analyse")
+    return bt.load_and_analyse(_sheet(spark, root), f"{folder}/store", f"{folder}/results")

@@ -74,9 +74,9 @@ def bad_values(raw: DataFrame) -> DataFrame:
     for f in S.SHEET_FIELDS:
         checks = []
         if f in S.SHEET_INTEGER_FIELDS:
-            checks.append((F.array_contains("bad_columns", f), "not_integer"))
+            checks.append((F.col(f"_bad_{f}"), "not_integer"))
         if f in S.SHEET_REQUIRED_FIELDS:
-            checks.append((F.array_contains("missing_columns", f), "missing"))
+            checks.append((F.col(f"_missing_{f}"), "missing"))
         for cond, problem in checks:
             entries.append(F.when(cond, F.struct(F.lit(f).alias("column_name"),
                                                  F.col(f"raw_{f}").alias("raw_value"),

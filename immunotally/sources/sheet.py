@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from immunotally.functions.parsing import missing_to_null, whole_number
+from immunotally.functions.parsing import is_missing, missing_to_null, whole_number
 from immunotally.schema import (
     SHEET_FIELDS,
     SHEET_INTEGER_FIELDS,
@@ -64,25 +64,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     null with its name in ``bad_columns`` (export order). ``missing_columns``
     lists required fields that are missing. The raw text of each field is kept
     as ``raw_<field>``.
+
+    Each field's checks are also kept as boolean columns (``_bad_<field>``,
+    ``_missing_<field>``) and the lists are built from them, so later
+    filters and reports refer to a flag instead of repeating the parse.
     """
     cols = [F.col(c) for c in ("src_file", "src_row", "file_time")]
-    bad = []
+    flags = []
     for f in SHEET_FIELDS:
         if f in SHEET_INTEGER_FIELDS:
             value, invalid = whole_number(F.col(f))
             cols.append(value.alias(f))
-            bad.append(F.when(invalid, F.lit(f)))
+            flags.append(invalid.alias(f"_bad_{f}"))
         else:
             cols.append(missing_to_null(F.col(f)).alias(f))
-    cols.append(F.array_compact(F.array(*bad)).alias("bad_columns"))
+        if f in SHEET_REQUIRED_FIELDS:
+            flags.append(is_missing(F.col(f)).alias(f"_missing_{f}"))
     cols += [F.col(f).alias(f"raw_{f}") for f in SHEET_FIELDS]
     if "n_copies" in lines.columns:
         cols.append(F.col("n_copies"))
-    typed = lines.select(*cols)
-    missing = F.array_compact(F.array(*[F.when(F.col(f).isNull() & ~F.array_contains("bad_columns", f), F.lit(f))
-                                        for f in SHEET_REQUIRED_FIELDS]))
-    return typed.withColumn("missing_columns", missing).withColumn(
-        "has_problem", (F.size("bad_columns") > 0) | (F.size("missing_columns") > 0))
+    typed = lines.select(*cols, *flags)
+    bad = F.array_compact(F.array(*[F.when(F.col(f"_bad_{f}"), F.lit(f)) for f in SHEET_INTEGER_FIELDS]))
+    missing = F.array_compact(F.array(*[F.when(F.col(f"_missing_{f}"), F.lit(f)) for f in SHEET_REQUIRED_FIELDS]))
+    any_flag = F.lit(False)
+    for name in flag_columns():
+        any_flag = any_flag | F.col(name)
+    return (typed.withColumn("bad_columns", bad).withColumn("missing_columns", missing)
+            .withColumn("has_problem", any_flag))
+
+
+def flag_columns() -> list[str]:
+    """Names of the per-field check columns :func:`parse_lines` adds."""
+    return ([f"_bad_{f}" for f in SHEET_FIELDS if f in SHEET_INTEGER_FIELDS]
+            + [f"_missing_{f}" for f in SHEET_FIELDS if f in SHEET_REQUIRED_FIELDS])
 
 
 def scan_sheet(raw: DataFrame) -> DataFrame:

@@ -45,14 +45,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, root: str, name: str, schema: T.StructType, mode: str = "append") -> None:
-    """Write ``df`` to the store's table ``name`` under the declared schema.
+def write_table(df: DataFrame, root: str, name: str, schema: T.StructType | None, mode: str = "append") -> None:
+    """Write ``df`` to the store's table ``name`` under the declared schema
+    (``None`` writes the columns as they are).
 
     ``append`` creates the table when it is absent; ``overwrite`` replaces it.
     A DataFrame that reads the table it overwrites must be checkpointed
     first, as the merge jobs do.
     """
-    conform(df, schema).write.mode(mode).parquet(table_path(root, name))
+    out = df if schema is None else conform(df, schema)
+    out.write.mode(mode).parquet(table_path(root, name))
 
 
 def copy_tables(spark: SparkSession, source: str, dest: str, names) -> None:
