@@ -90,20 +90,23 @@ def mann_whitney(df: DataFrame, by: Sequence[str], value: str, arm: str,
     rows = df.where(F.col(arm).isin(first, second))
     is1 = (F.col(arm) == first).cast("long")
     is2 = (F.col(arm) == second).cast("long")
-    sizes = rows.groupBy(*by).agg(
-        F.sum(is1).alias("n1"), F.sum(is2).alias("n2"),
-        F.max(F.col(value).isNull()).alias("_has_null"))
-    hist = (rows.where(F.col(value).isNotNull()).groupBy(*by, value)
-            .agg(F.sum(is1).alias("_c1"), F.sum(is2).alias("_c2")))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One histogram row per (group, value), null values as a row of their
+    # own; arm sizes, the null check, midranks and tie terms all come from it,
+    # so the input is read once.
+    hist = rows.groupBy(*by, value).agg(F.sum(is1).alias("_c1"), F.sum(is2).alias("_c2"))
+    present = F.col(value).isNotNull()
+    w = (Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     t = F.col("_c1") + F.col("_c2")
-    ranked = hist.withColumn("_mid", F.sum(t).over(w).cast("double") - (t - 1).cast("double") / 2)
-    sums = ranked.groupBy(*by).agg(
+    ranked = hist.withColumn(
+        "_mid", F.when(present, F.sum(t).over(w).cast("double") - (t - 1).cast("double") / 2))
+    stats = ranked.groupBy(*by).agg(
+        F.sum("_c1").alias("n1"), F.sum("_c2").alias("n2"),
+        F.max(~present).alias("_has_null"),
         F.sum(F.col("_c1") * F.col("_mid")).alias("_r1"),
-        F.sum(t.cast("double") ** 3 - t.cast("double")).alias("_ties"),
-        F.max(t).alias("_max_t"),
+        F.sum(F.when(present, t.cast("double") ** 3 - t.cast("double"))).alias("_ties"),
+        F.max(F.when(present, t)).alias("_max_t"),
     )
-    stats = null_safe_join(sizes, sums, by, "left")
     if groups is not None:
         stats = null_safe_join(groups.select(*by).distinct(), stats, by, "left")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("long")
