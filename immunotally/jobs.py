@@ -20,7 +20,7 @@ from immunotally.plans import batch as bt
 from immunotally.plans import load as ld
 from immunotally.plans import sheet as sh
 from immunotally.plans import trial as tr
-from immunotally.sources.tables import copy_tables, read_table, table_path, write_table
+from immunotally.sources.tables import copy_tables, read_table, register_views, table_path, write_table
 from immunotally.streaming import feed as fd
 from immunotally.streaming.sheet_files import store_row_counts, stream_sheet_load
 from immunotally.workspace import scratch_folder
@@ -71,6 +71,32 @@ def frequency_wide(spark: SparkSession, root: str) -> DataFrame:
     return tr.frequency_wide(_t(spark, root, "cell_counts"))
 
 
+# The dashboard's base query in Spark SQL over the stored tables by name: each
+# count's exact percentage of its sample's total, rounded half up to two
+# decimals in integer arithmetic, with sample and patient attributes.
+DASHBOARD_QUERY = """
+WITH totals AS (
+  SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total_count FROM cell_counts GROUP BY sample_id)
+SELECT c.id, c.sample_id, c.population, c.count, t.total_count,
+       CASE WHEN t.total_count = 0 THEN NULL
+            ELSE sign(c.count) * sign(t.total_count)
+                 * ((20000 * abs(c.count) + abs(t.total_count)) div (2 * abs(t.total_count))) / 100.0D
+       END AS percentage,
+       s.treatment, s.response, s.sample_type, p.indication
+FROM cell_counts c
+JOIN totals t ON c.sample_id = t.sample_id
+JOIN samples s ON c.sample_id = s.sample_id
+JOIN patients p ON s.patient_id = p.patient_id
+"""
+
+
+def table_query(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's base query run with ``spark.sql`` on the stored
+    tables, registered as views under their names."""
+    register_views(spark, root, ("cell_counts", "samples", "patients"))
+    return spark.sql(DASHBOARD_QUERY)
+
+
 # --- cohorts and breakdowns ---------------------------------------------------
 
 def response_cohort(spark: SparkSession, root: str) -> DataFrame:

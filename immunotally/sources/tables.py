@@ -62,3 +62,10 @@ def copy_tables(spark: SparkSession, source: str, dest: str, names) -> None:
     snapshot of a read-only store before merging into it."""
     for name in names:
         read_table(spark, source, name).write.mode("overwrite").parquet(table_path(dest, name))
+
+
+def register_views(spark: SparkSession, root: str, names) -> None:
+    """Register the store's tables as temporary views under their names, so
+    that ``spark.sql`` can query them by name."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
