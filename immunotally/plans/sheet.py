@@ -90,20 +90,24 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return lines(raw).where(~F.col("has_problem"))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Lines with problems, one row each, with their raw fields and the
-    problem lists, for review and re-delivery."""
-    return (lines(raw).where(F.col("has_problem"))
+    problem lists, for review and re-delivery. ``parsed`` overrides the
+    parsed lines (see :func:`lines`)."""
+    rows = parsed if parsed is not None else lines(raw)
+    return (rows.where(F.col("has_problem"))
             .select("src_file", "src_row", "file_time", "n_copies",
                     *[F.col(f"raw_{f}").alias(f) for f in S.SHEET_FIELDS],
                     "bad_columns", "missing_columns"))
 
 
-def latest_valid_lines(raw: DataFrame) -> DataFrame:
+def latest_valid_lines(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per sample, the valid line with the largest (file_time, src_file,
-    src_row); the sample's latest export wins over earlier ones."""
-    valid = valid_lines(raw)
-    cols = [c for c in valid.columns if c != "sample"]
+    src_row), with its lineage and typed fields; the sample's latest export
+    wins over earlier ones. ``parsed`` overrides the parsed lines."""
+    rows = parsed if parsed is not None else lines(raw)
+    valid = rows.where(~F.col("has_problem"))
+    cols = [c for c in (*S.SHEET_LINEAGE, *S.SHEET_FIELDS) if c != "sample"]
     return keep_last(valid, ["sample"], S.LINE_ORDER, cols)
 
 
