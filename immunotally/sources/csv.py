@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV part files with a header. Null
-    values are empty fields."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    values are empty fields; text keeps its leading and trailing spaces."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv_folder` back, binding columns
     by header name."""
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("enforceSchema", False).schema(schema).csv(path))
-    return raw
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("enforceSchema", False).schema(schema).csv(path))
