@@ -32,26 +32,30 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Quartiles and whiskers of ``value`` per group, as a default box plot
     draws them.
 
-    Null values are dropped. Quartiles interpolate linearly at position
+    Null values are left out. Quartiles interpolate linearly at position
     ``p * (n - 1)``. The fences ``q1 - 1.5 IQR`` and ``q3 + 1.5 IQR`` are
     inclusive; ``whisker_low`` is the smaller of q1 and the least value at or
     above the low fence, ``whisker_high`` the larger of q3 and the greatest
     value at or below the high fence. Columns: ``by`` + n, q1, median, q3,
-    whisker_low, whisker_high. Groups whose values are all null are absent.
+    whisker_low, whisker_high. A group whose values are all null gets ``n``
+    0 and null statistics.
     """
-    hist = histogram(df, by, value)
+    # Null values form a histogram row of their own, so every group present
+    # in the input is reported from this one pass.
+    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
+    present = F.col(value).isNotNull()
     quart = hist.groupBy(*by).agg(
-        F.sum("cnt").alias("n"),
+        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("long").alias("n"),
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("_q"),
     ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    fenced = null_safe_join(hist, quart.select(*by, (F.col("q1") - iqr * 1.5).alias("_lo"),
-                                               (F.col("q3") + iqr * 1.5).alias("_hi")), by)
+    fences = quart.select(*by, (F.col("q1") - iqr * 1.5).alias("_lo"), (F.col("q3") + iqr * 1.5).alias("_hi"))
+    fenced = null_safe_join(hist.where(present), fences, by)
     reach = fenced.groupBy(*by).agg(
         F.min(F.when(F.col(value) >= F.col("_lo"), F.col(value))).alias("_low"),
         F.max(F.when(F.col(value) <= F.col("_hi"), F.col(value))).alias("_high"),
     )
-    out = null_safe_join(quart, reach, by)
+    out = null_safe_join(quart, reach, by, "left")
     return out.select(
         *by, "n", "q1", "median", "q3",
         F.least(F.col("q1"), F.col("_low")).alias("whisker_low"),

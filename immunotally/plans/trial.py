@@ -185,11 +185,7 @@ def cohort_box_stats(cohort: DataFrame, by=()) -> DataFrame:
     cohort; a group whose percentages are all null gets ``n`` 0 and null
     statistics."""
     keys = list(by) + ["population", "response"]
-    stats = box_stats(cohort, keys, "percentage")
-    groups = cohort.select(*keys).distinct()
-    out = null_safe_join(groups, stats, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      "q1", "median", "q3", "whisker_low", "whisker_high")
+    return box_stats(cohort, keys, "percentage")
 
 
 def cohort_box_outliers(cohort: DataFrame, stats: DataFrame | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def test_box_stats_and_outliers_match_brute_force(spark):
     rows = [(g, round(v, 2)) for g, vs in groups.items() for v in vs] + [("spread", None), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r for r in box_stats(df, ["g"], "v").collect()}
-    assert "nulls" not in got
+    assert (got["nulls"].n, got["nulls"].q1, got["nulls"].whisker_high) == (0, None, None)
     outliers = sorted((r.g, r.v) for r in box_outliers(df, ["g"], "v").collect())
     want_out = []
     for g, vs in groups.items():
