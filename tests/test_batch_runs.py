@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from immunotally import jobs
 from immunotally.plans import batch as bt
+from immunotally.plans import load
 from immunotally.sources.csv import read_csv_folder
 from immunotally.sources.tables import read_table
 from tests.helpers import assert_same_rows, spark_rows
@@ -59,3 +60,19 @@ def test_baseline_breakdown_writes_ordered_counts(spark, store, scratch):
                       ("baseline_by_response", jobs.baseline_by_response),
                       ("baseline_by_sex", jobs.baseline_by_sex)):
         assert spark_rows(bt.read_breakdown(spark, out, name)) == spark_rows(job(spark, store))
+
+
+def test_quarantine_load_writes_unique_keys(spark, store, scratch):
+    root = f"{scratch}/loaded"
+    raw = read_table(spark, store, "sample_sheet")
+    counts = {r.table_name: r.n_rows for r in load.quarantine_load(raw, root).collect()}
+    samples = read_table(spark, root, "samples")
+    cells = read_table(spark, root, "cell_counts")
+    assert samples.select("sample_id").distinct().count() == counts["samples"]
+    assert cells.select("id").distinct().count() == counts["cell_counts"] == 5 * counts["samples"]
+    lines = raw.select("src_file", "src_row").distinct().count()
+    quarantined = read_table(spark, root, "quarantine")
+    assert quarantined.select("src_file", "src_row").distinct().count() == counts["quarantine"]
+    valid = raw.join(quarantined.select("src_file", "src_row"), ["src_file", "src_row"], "left_anti")
+    assert lines - counts["quarantine"] == valid.select("src_file", "src_row").distinct().count()
+    assert valid.select("sample").distinct().count() == counts["samples"]
