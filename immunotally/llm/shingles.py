@@ -59,7 +59,7 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     width = min(n, len(words))
     factors = _places(n + 1)
     count = len(words) - width + 1
-    total = np.full(count, factors[n] * np.uint64(width), dtype=np.uint64)
+    total = np.repeat(factors[n:n + 1] * np.uint64(width), count)
     for i in range(width):
         total += words[i:i + count] * factors[i]
     return mix(total)
