@@ -32,6 +32,18 @@ ITEMS_PER_PASS = 50_000
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
 
 
+#: Leaves the leading 20 bits of a hash.
+_SHIFT = np.uint64(44)
+
+
+def _filter(hashes: np.ndarray) -> np.ndarray:
+    """Marks the leading bits that occur among the hashes; most others of a
+    document fail here, before they are looked up."""
+    out = np.zeros(1 << 20, dtype=bool)
+    out[hashes >> _SHIFT] = True
+    return out
+
+
 def _words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower(), signs=False)
 
@@ -57,12 +69,14 @@ def _word_shares(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, total, n = shared.value, np.zeros(len(shared.value), dtype=np.int64), 0
+        maybe = _filter(known)
         for batch in batches:
             for text in batch["text"]:
                 own = _words(text)
+                n += len(own)
+                own = own[maybe[own >> _SHIFT]]
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 np.add.at(total, at[known[at] == own], 1)
-                n += len(own)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"at": np.append(used, -1), "n": np.append(total[used], n)})
 
@@ -114,16 +128,17 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def _hits(words: np.ndarray, seeds: list[tuple[np.ndarray, ...]], sizes: np.ndarray) -> np.ndarray:
+def _hits(words: np.ndarray, seeds: list[tuple[np.ndarray, ...]], filters: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """(item, start) for each place where an item may stand, once for seeds
     that agree on the place up to a quarter of the item's length."""
     found = []
-    for n, (grams, item, at) in zip(SEED_WORDS, seeds):
+    for n, (grams, item, at), maybe in zip(SEED_WORDS, seeds, filters):
         if len(words) < n or not len(grams):
             continue
         own = ngram_hashes(words, n)
-        low, high = np.searchsorted(grams, own, "left"), np.searchsorted(grams, own, "right")
-        place = np.repeat(np.arange(len(own)), high - low)
+        some = np.flatnonzero(np.take(maybe, own >> _SHIFT))
+        low, high = np.searchsorted(grams, own[some], "left"), np.searchsorted(grams, own[some], "right")
+        place = np.repeat(some, high - low)
         if len(place):
             seed = np.arange(len(place)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
             found.append(np.column_stack([item[seed], place - at[seed]]))
@@ -166,6 +181,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5, tex
 def _leaks_in(texts: pd.Series, items: list[tuple[int, np.ndarray]], seeds: list[tuple[np.ndarray, ...]],
               least: float) -> list[list[dict[str, Any]]]:
     sizes = np.array([len(w) for _, w in items])
+    filters = [_filter(grams) for grams, _, _ in seeds]
     out: list[dict[int, dict[str, Any]]] = [{} for _ in texts]
     waiting: dict[int, list[tuple[int, int, int, np.ndarray]]] = {}
 
@@ -185,7 +201,7 @@ def _leaks_in(texts: pd.Series, items: list[tuple[int, np.ndarray]], seeds: list
 
     for doc, text in enumerate(texts):
         words = _words(text)
-        for item, start in _hits(words, seeds, sizes):
+        for item, start in _hits(words, seeds, filters, sizes):
             width = 1 << int(sizes[item] - 1).bit_length()
             begin = max(0, start - sizes[item] // 4 - 2)
             jobs = waiting.setdefault(width, [])

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,56 +31,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from immunotally.llm.shingles import word_hashes
 from immunotally.workspace import scratch_folder
 
 #: Pieces in a combination at most, and rounds of the fit.
 DEPTH, FIT_ROUNDS = 4, 40
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
-_PLAIN_WORD = re.compile(r"[!-~]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-_ODD_SPACE = re.compile(r"[\x1c-\x1f]")
+# Texts of these characters only are split here; all others by the tokenizer.
+_LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+_PLAIN = re.compile(rf"[\t\n\r -~{_LATIN}]*")
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_LATIN}]+|[0-9]|[^\sa-z0-9{_LATIN}]+")
+#: The character that stands for a byte in a byte-level vocabulary: itself where
+#: it is visible, else the next free one from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_SHOWN = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 
 class WordEncoder:
-    """Gives the ids that a lower-casing word tokenizer gives for a text, but
+    """Gives the ids that a lower-casing word tokenizer gives for texts, but
     encodes each distinct word once. No token of such a tokenizer spans white
     space, so the ids of a text are those of its words."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-
-    def _part(self, part: str) -> tuple[int, ...]:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.parts[part] = tuple(t.id for t in self.model.tokenize(part))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.words: dict[int, bytes] = {}  # by hash; ids as 32-bit integers
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        shown = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_SHOWN)
+        ids = self.parts[part] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
         return ids
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+    def _word(self, word: str) -> bytes:
+        return b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word.lower())])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        plain = [i for i, t in enumerate(texts) if "<|" not in t and _PLAIN.fullmatch(t)]
+        out = [np.zeros(0, dtype="<u4")] * len(texts)
+        for i in set(range(len(texts))).difference(plain):
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, dtype="<u4")
+        hashes = [word_hashes(texts[i]) for i in plain]
+        distinct, first, at = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
             self.parts.clear()
-        rest = []
-        for word in words - self.known.keys():
-            if _PLAIN_WORD.fullmatch(word) and "<|" not in word:
-                self.known[word] = tuple(chain.from_iterable(map(self._part, _PARTS.findall(word.lower()))))
-            else:
-                rest.append(word)
-        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = tuple(coded.ids)
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [None if _ODD_SPACE.search(t) else t.split() for t in texts]
-        self.learn(set(chain.from_iterable(s for s in split if s)))
-        for text, words in zip(texts, split):
-            if words is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-            else:
-                yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype="<u4")
+        keys = distinct.tolist()
+        ids = list(map(self.words.get, keys))
+        if None in ids:
+            words = list(chain.from_iterable(texts[i].split() for i in plain))
+            for k, place in enumerate(first.tolist()):
+                if ids[k] is None:
+                    ids[k] = self.words[keys[k]] = self._word(words[place])
+        table = np.frombuffer(b"".join(ids), dtype="<u4")
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        lengths = sizes[at]
+        ends = np.append(0, lengths.cumsum())
+        flat = table[np.repeat((sizes.cumsum() - sizes)[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        stops = ends[np.cumsum([0, *map(len, hashes)])]
+        for i, start, stop in zip(plain, stops, stops[1:]):
+            out[i] = flat[start:stop]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -154,14 +168,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
     path of a word tokenizer's file, which every executor can read.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer)
+        encoder, last = _encoder(tokenizer), np.uint32(end_id)
         part, numbers = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at:at + 500]
                 rows = []
                 for doc, ids in zip(some["id"], encoder.encode(some["text"].fillna("").tolist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    ids = np.append(ids, last)
                     for start in range(0, len(ids), size):
                         piece = ids[start:start + size]
                         rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, numbers[len(piece)],

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import numpy as np
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20240607)
-_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SIGNS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE[65:91] = _BYTE[97:123]
+#: By whether signs belong to words: which bytes do, and a number for each byte.
+_TABLES = {signs: (~gap, np.where(gap, np.uint64(0), _BYTE)) for signs, gap in ((True, _SPACE), (False, _SIGNS))}
 _PLACE = [_RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)]
 
 
@@ -34,21 +35,19 @@ def _places(n: int) -> np.ndarray:
 def word_hashes(text: str | None, *, signs: bool = True) -> np.ndarray:
     """A 64-bit hash for each word of the text, in order; empty without words.
     Without ``signs``, ASCII punctuation separates words too."""
-    gap = _SPACE if signs else _SIGNS
+    in_word, number = _TABLES[signs]
     data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~gap[data]
-    edges = np.flatnonzero(np.diff(inside))
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    np.take(in_word, data, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    lengths = ends - starts
-    place = np.zeros(len(data), dtype=np.int64)
-    place[starts[0]:] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    longest = int(lengths.max())
-    terms = _BYTE[data] * _places(longest + 1)[np.minimum(place, longest)]
-    terms[gap[data]] = 0
-    return mix(np.add.reduceat(terms, starts) + lengths.astype(np.uint64))
+    first, steps = starts[0], np.diff(starts, append=len(data))
+    place = np.arange(len(data) - first) - np.repeat(starts - first, steps)
+    terms = np.take(number, data[first:])
+    terms *= np.take(_places(int(steps.max())), place)
+    return mix(np.add.reduceat(terms, starts - first) + (ends - starts).astype(np.uint64))
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

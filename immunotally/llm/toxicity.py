@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immunotally.workspace import scratch_folder
+
 #: Buckets that terms are hashed to, and the length of a term's vector.
 BUCKETS, FACTORS = 1 << 18, 4
 #: Labelled texts that the model learns from at most, steps of the fit, and
@@ -65,34 +67,33 @@ def score_texts(model: Model, texts: pd.Series) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def _telling(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _telling(rows: DataFrame, n: tuple[int, int]) -> np.ndarray:
     """Marks the terms whose share among toxic texts differs from the overall
-    share by more than chance explains, given how many terms are tried."""
-    n = np.array([len(toxic) - toxic.sum(), toxic.sum()])
-    label = np.repeat(toxic.astype(np.int64), [len(t) for t in terms])
-    flat = np.concatenate(terms)
-    counts = np.stack([np.bincount(flat[label == k], minlength=BUCKETS) for k in (0, 1)]).astype(np.float64)
-    ratio = np.zeros(BUCKETS)
-    for seen in (counts, n[:, None] - counts):
-        expected = seen.sum(axis=0) * (n / n.sum())[:, None]
-        ratio += 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
-    tried = max(2, (counts.sum(axis=0) > 1).sum())
-    return ratio > 2 * np.log(tried)
-
-
-def fit(terms: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Model:
+    share by more than chance explains, given how many terms are tried. ``n``
+    is the number of clean and of toxic texts."""
+    seen = (rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+            .agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 1"))
+    both = F.col("clean") + F.col("toxic")
+    ratio = F.lit(0.0)
+    for k, label in enumerate(("clean", "toxic")):
+        for count, all_ in ((F.col(label), both), (n[k] - F.col(label), sum(n) - both)):
+            ratio += F.when(count > 0, 2 * count * F.log(count * sum(n) / (all_ * n[k]))).otherwise(0.0)
+    out = np.zeros(BUCKETS, dtype=bool)
+    out[[r["term"] for r in seen.where(ratio > 2 * np.log(max(2, seen.count()))).select("term").collect()]] = True
+    return out
+
+
+def fit(terms: list[np.ndarray], toxic: np.ndarray, used: np.ndarray, seed: int = 7) -> Model:
     """Learns from term sets and 0/1 labels by gradient steps whose size
-    shrinks for terms that were often adjusted. Terms that say no more than
-    chance about the label are left out. Without examples of both labels the
-    model gives every text the share of toxic ones."""
+    shrinks for terms that were often adjusted. All terms are among those that
+    ``used`` marks. Without examples of both labels the model gives every text
+    the share of toxic ones."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     random = np.random.default_rng(seed)
     bias = float(np.log(share / (1 - share)))
     weights, vectors = np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS))
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS, dtype=bool), bias, weights, vectors)
-    used = _telling(terms, toxic)
-    terms = [t[used[t]] for t in terms]
     vectors[used] = random.normal(0, 0.01, (used.sum(), FACTORS))
     past_w, past_v = np.full(BUCKETS, 1e-3), np.full((BUCKETS, FACTORS), 1e-3)
     for _ in range(-(-STEPS * STEP_TEXTS // len(terms))):
@@ -120,19 +121,30 @@ def fit(terms: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Model:
 def learn_toxicity(examples: DataFrame, *, text_col: str = "text", label_col: str = "toxic",
                    most: int = EXAMPLES) -> Model:
     """Learns from labelled texts: from all of them up to ``most``, beyond
-    that from ``most`` chosen by a hash of the text. Rows without a label are
-    ignored; null texts count as empty."""
+    that from ``most`` chosen by a hash of the row. Only terms that tell the
+    labels apart reach the driver. Rows without a label are ignored; null texts
+    count as empty."""
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"terms": [terms_of(t).astype("<i4").tobytes() for t in batch["text"]], "toxic": batch["toxic"]})
+            yield pd.DataFrame({"terms": [terms_of(t).astype(np.int32) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    rows = (examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-            .select("toxic", "text", F.xxhash64("text", "toxic").alias("order")))
+    rows = (examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
+                            F.xxhash64(*examples.columns).alias("order")).where("toxic in (0, 1)"))
     least = rows.select("order").orderBy("order").limit(most).agg(F.max("order")).first()[0]
     if least is None:
-        return fit([], np.zeros(0))
-    chosen = (rows.where(F.col("order") <= least).limit(2 * most).mapInPandas(terms, "terms binary, toxic int")).toPandas()
-    return fit([np.frombuffer(t, "<i4") for t in chosen["terms"]], chosen["toxic"].to_numpy(dtype=np.float64))
+        return fit([], np.zeros(0), np.zeros(BUCKETS, dtype=bool))
+    path = scratch_folder(examples.sparkSession, "toxicity")
+    rows.where(F.col("order") <= least).mapInPandas(terms, "terms array<int>, toxic int").write.parquet(path)
+    chosen = examples.sparkSession.read.parquet(path)
+    counts = dict(chosen.groupBy("toxic").count().collect())
+    used = _telling(chosen, (counts.get(0, 0), counts.get(1, 0)))
+
+    @F.pandas_udf("binary")
+    def telling(found: pd.Series) -> pd.Series:
+        return found.map(lambda t: np.asarray(t, dtype="<i4")[used[t]].tobytes())
+
+    kept = chosen.select(telling("terms").alias("terms"), "toxic").toPandas()
+    return fit([np.frombuffer(t, "<i4") for t in kept["terms"]], kept["toxic"].to_numpy(dtype=np.float64), used)
 
 
 def score_toxicity(docs: DataFrame, model: Model, *, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
