@@ -20,9 +20,13 @@ def exact_percentage(part: Column, total: Column, decimals: int = 2) -> Column:
     to the rounded decimal. Null when ``total`` is zero or either side is null.
     """
     scale = 10 ** decimals
-    num = part.cast("long") * F.lit(100 * scale)
-    den = total.cast("long")
-    a, b = F.abs(num), F.abs(den)
-    magnitude = _div(a * 2 + b, b * 2)
-    signed = F.when((num < 0) != (den < 0), -magnitude).otherwise(magnitude)
-    return F.when(den != 0, signed.cast("double") / F.lit(float(scale)))
+
+    def rounded(kind: str) -> Column:
+        num = part.cast(kind) * F.lit(100 * scale).cast(kind if kind == "long" else "decimal(8,0)")
+        a, b = F.abs(num), F.abs(total.cast(kind))
+        magnitude = _div(a * 2 + b, b * 2)
+        return F.when((part < 0) != (total < 0), -magnitude).otherwise(magnitude).cast("double") / F.lit(float(scale))
+
+    # longs hold these products for counts up to 2e14; decimals take any count
+    small = (F.abs(part.cast("double")) < 2e14) & (F.abs(total.cast("double")) < 4e18)
+    return F.when(total != 0, F.when(small, rounded("long")).otherwise(rounded("decimal(20,0)")))

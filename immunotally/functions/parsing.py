@@ -9,7 +9,8 @@ from immunotally.schema import MISSING_TOKENS
 
 # A decimal number with optional sign, fraction and exponent, such as
 # "1200.0", "-12" or "1e4".
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^([+-]?)0*(?=[0-9.])([0-9]*)\.?([0-9]*)(?<=[0-9.])(?:[eE]([+-]?[0-9]+))?\z"
+_PLAIN_TEXT = r"^[+-]?[0-9]{1,18}\z"
 
 
 def is_missing(c: Column) -> Column:
@@ -31,8 +32,19 @@ def whole_number(c: Column) -> tuple[Column, Column]:
     number. Missing fields give a null value and ``invalid`` false.
     """
     text = F.trim(c)
-    dec = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
-    whole = dec.isNotNull() & (dec == F.floor(dec))
-    value = F.when(whole, dec.try_cast("bigint"))
+
+    def piece(i: int) -> Column:
+        return F.regexp_extract(text, _DECIMAL_TEXT, i)
+
+    # Digits are moved across the point as text, so that none is rounded away.
+    digits = F.concat(piece(2), piece(3))
+    shift = F.when(piece(4) == "", 0).otherwise(piece(4).try_cast("int")) - F.length(piece(3))
+    kept = F.greatest(F.length(digits) + F.least(shift, F.lit(0)), F.lit(0))
+    whole = F.substring(digits, F.lit(1), kept)
+    rest = F.substring(digits, kept + 1, F.length(digits))
+    number = F.concat(piece(1), F.lit("0"), whole, F.repeat(F.lit("0"), F.greatest(F.least(shift, F.lit(20)), F.lit(0))))
+    value = (F.when(text.rlike(_PLAIN_TEXT), text.try_cast("bigint"))
+             .when(text.rlike(_DECIMAL_TEXT) & text.rlike("[0-9]") & rest.rlike(r"^0*\z"),
+                   number.try_cast("decimal(38,0)").try_cast("bigint")))
     present = ~is_missing(c)
     return F.when(present, value), present & value.isNull()

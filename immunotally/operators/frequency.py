@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunotally.functions.arith import exact_percentage
 
 
 def with_total(df: DataFrame, by: Sequence[str], value: str, name: str = "total_count") -> DataFrame:
-    """Add the sum of ``value`` over each ``by`` group to every row.
-
-    Written as an aggregate joined back rather than a window: the aggregate
-    combines on the map side and the join can be split by adaptive skew
-    handling, so a group holding a large share of the rows is not sorted in
-    a single task.
-    """
-    totals = df.groupBy(*by).agg(F.sum(value).alias(name))
-    return null_safe_join(df, totals, by)
+    """Add the sum of ``value`` over each ``by`` group to every row, in one
+    pass and one shuffle. A group's rows meet in one task, which can spill, so
+    ``by`` should name small groups such as a sample's counts."""
+    return df.withColumn(name, F.sum(value).over(Window.partitionBy(*by)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immunotally.workspace import checkpointed
+
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
@@ -48,9 +50,8 @@ def with_ordinal(df: DataFrame, order: Sequence[str], name: str, total: str | No
     even when an executor is lost. ``order`` must be unique per row. With
     ``total`` the row count is added as that column.
     """
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     sizes = ranged.groupBy(part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

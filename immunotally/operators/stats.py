@@ -43,24 +43,18 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     # Null values form a histogram row of their own, so every group present
     # in the input is reported from this one pass.
     hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    present = F.col(value).isNotNull()
-    quart = hist.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(present, F.col("cnt"))), F.lit(0)).cast("long").alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("_q"),
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(*by, (F.col("q1") - iqr * 1.5).alias("_lo"), (F.col("q3") + iqr * 1.5).alias("_hi"))
-    fenced = null_safe_join(hist.where(present), fences, by)
-    reach = fenced.groupBy(*by).agg(
-        F.min(F.when(F.col(value) >= F.col("_lo"), F.col(value))).alias("_low"),
-        F.max(F.when(F.col(value) <= F.col("_hi"), F.col(value))).alias("_high"),
-    )
-    out = null_safe_join(quart, reach, by, "left")
-    return out.select(
-        *by, "n", "q1", "median", "q3",
-        F.least(F.col("q1"), F.col("_low")).alias("whisker_low"),
-        F.greatest(F.col("q3"), F.col("_high")).alias("whisker_high"),
-    )
+    v, group = F.col(value), Window.partitionBy(*by)
+    quartile = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt"))
+    known = hist.withColumn("_q", quartile.over(group))
+    reach = (F.col("_q")[2] - F.col("_q")[0]) * 1.5
+    out = known.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("n"),
+        F.any_value("_q").alias("_q"),
+        F.min(F.when(v >= F.col("_q")[0] - reach, v)).alias("_low"),
+        F.max(F.when(v <= F.col("_q")[2] + reach, v)).alias("_high"))
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    return out.select(*by, "n", q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+                      F.least(q1, F.col("_low")).alias("whisker_low"), F.greatest(q3, F.col("_high")).alias("whisker_high"))
 
 
 def box_outliers(df: DataFrame, by: Sequence[str], value: str, stats: DataFrame | None = None) -> DataFrame:

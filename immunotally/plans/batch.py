@@ -24,6 +24,7 @@ from immunotally.plans import trial as tr
 from immunotally.plans.load import quarantine_load
 from immunotally.sources.csv import write_csv_folder
 from immunotally.sources.tables import read_table
+from immunotally.workspace import checkpointed
 
 SUMMARY_EXPORT_COLUMNS = ("sample_id", "population", "count", "total_count", "percentage")
 BREAKDOWNS = (("baseline_by_project", "project_id"), ("baseline_by_response", "response"),
@@ -47,7 +48,7 @@ def responder_comparison(counts: DataFrame, samples: DataFrame, patients: DataFr
     (n1, n2, u, p and method per population) under ``out`` and return the
     significance label per population."""
     spark = counts.sparkSession
-    cohort = tr.response_cohort(counts, samples, patients).checkpoint(eager=True)
+    cohort = checkpointed(tr.response_cohort(counts, samples, patients))
     stats = tr.cohort_box_stats(cohort)
     stats.write.mode("overwrite").parquet(_path(out, "boxplot_stats"))
     stats = spark.read.parquet(_path(out, "boxplot_stats"))

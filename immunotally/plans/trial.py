@@ -89,11 +89,10 @@ def annotated_frequencies(counts: DataFrame, samples: DataFrame, patients: DataF
 
 
 def _annotate(counts: DataFrame, meta: DataFrame) -> DataFrame:
-    # The join keeps or drops all rows of a sample together, so totals taken
-    # after it equal totals over the sample's stored rows; filtering the
-    # samples first lets the cohort predicates reach the Parquet scans.
-    joined = counts.join(meta, "sample_id", "inner")
-    return (with_total(joined, ["sample_id"], "count")
+    # Counts of other samples go first. Totals come before the attributes, so
+    # that a sample stored twice doesn't count its cells twice.
+    own = counts.join(meta.select("sample_id"), "sample_id", "left_semi")
+    return (with_total(own, ["sample_id"], "count").join(meta, "sample_id", "inner")
             .withColumn("percentage", exact_percentage(F.col("count"), F.col("total_count")))
             .select(*ANNOTATED_COLUMNS))
 

@@ -7,7 +7,10 @@ A raw sheet row holds the fifteen export fields as text plus its lineage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,38 +108,47 @@ def scan_sheet(raw: DataFrame) -> DataFrame:
     return parse_lines(distinct_lines(raw)).select(*SCANNED_SHEET.fieldNames())
 
 
-def read_sheet_csv(spark: SparkSession, paths, line_order_col: str = "src_row") -> DataFrame:
-    """Read export CSV files into raw sheet rows.
-
-    Columns are bound by header name: order does not matter, extra columns
-    are ignored and a missing one fails naming it. Every field stays text (an
-    empty field reads as null); the missing-value tokens are mapped by
-    :func:`parse_lines` like any other source. ``src_file`` is the file's
-    path, ``file_time`` its modification time and ``src_row`` the 1-based data
-    line, counted across the file's splits without moving the file to one
-    task.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    df = reader.csv(paths)
-    missing = [f for f in SHEET_FIELDS if f not in df.columns]
+def _records(src_file: str, content: bytes | str) -> list[tuple[str | None, ...]]:
+    """The data records of one export file, in the order of ``SHEET_FIELDS``."""
+    text = content if isinstance(content, str) else bytes(content).decode("utf-8")
+    rows = (r for r in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if r)
+    header = next(rows, [])
+    missing = [f for f in SHEET_FIELDS if f not in header]
     if missing:
-        raise ValueError(f"sample sheet lacks column(s): {', '.join(missing)}")
-    rows = df.select(
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-        *[F.col(f) for f in SHEET_FIELDS],
-    ).checkpoint(eager=True)
-    # Rows of one split are numbered consecutively by the scan; each split's
-    # offset is the number of rows in the file's earlier splits.
-    splits = rows.groupBy("src_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = rows.join(splits.select("src_file", "_block", "_first", "_offset"), ["src_file", "_block"])
-    return numbered.select(
-        "src_file",
-        (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).alias(line_order_col),
-        "file_time",
-        *SHEET_FIELDS,
-    )
+        raise ValueError(f"{src_file} lacks column(s): {', '.join(missing)}")
+    places, out = [header.index(f) for f in SHEET_FIELDS], []
+    for number, row in enumerate(rows, 1):
+        if len(row) > len(header):
+            raise ValueError(f"{src_file}, record {number}: {len(row)} fields, but {len(header)} columns")
+        out.append(tuple(row[i] if i < len(row) and row[i] else None for i in places))
+    return out
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """Raw sheet rows from export files, given as (src_file, file_time,
+    content) with the content as text or bytes in UTF-8.
+
+    Each file's columns are bound by its own header: their order does not
+    matter, others are ignored, and a missing one fails the read, naming file
+    and column. Quoted fields may hold commas, doubled quotes and line breaks.
+    Fields that a short record lacks are null; a record with more fields than
+    the header fails the read. A file is parsed by one task, since only its
+    start tells where quotes open.
+    """
+    csv.field_size_limit(2**31 - 1)
+    records = F.udf(_records, T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in SHEET_FIELDS])))
+    return (files.select("src_file", "file_time", F.posexplode(records("src_file", "content")).alias("_at", "_record"))
+            .select("src_file", (F.col("_at") + 1).cast("long").alias("src_row"), "file_time",
+                    *[F.col(f"_record.{f}").alias(f) for f in SHEET_FIELDS]))
+
+
+def read_sheet_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw sheet rows from export CSV files (see :func:`parse_exports`).
+    ``src_file`` is the file's path, ``file_time`` its modification time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return parse_exports(files.select(F.col("path").alias("src_file"), F.col("modificationTime").alias("file_time"), "content"))
+
+
+def scan_exports(raw: DataFrame) -> DataFrame:
+    """One typed row per record of export files, copies kept."""
+    return parse_lines(raw).select(*SCANNED_SHEET.fieldNames())

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -35,3 +35,9 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of the job ``name``."""
     root = checkpoint_folder(spark).rstrip("/")
     return f"{root}/immunotally/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the checkpoint directory."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
