@@ -66,7 +66,8 @@ class WordEncoder:
         return ids
 
     def _word(self, word: str) -> bytes:
-        return b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word.lower())])
+        word = word.lower()
+        return self.parts.get(word) or b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         plain = [i for i, t in enumerate(texts) if "<|" not in t and _PLAIN.fullmatch(t)]
@@ -171,8 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
         encoder, last = _encoder(tokenizer), np.uint32(end_id)
         part, numbers = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 1000):
+                some = batch.iloc[at:at + 1000]
                 rows = []
                 for doc, ids in zip(some["id"], encoder.encode(some["text"].fillna("").tolist())):
                     ids = np.append(ids, last)
