@@ -141,19 +141,20 @@ def plan(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
     return ways
 
 
-def _places(ways: list[tuple[list[int], int]]) -> np.ndarray:
-    """Sorted rows (length, first number, first sequence, offset): from that
-    number on, pieces of the length take one sequence each at that offset."""
+def _places(ways: list[tuple[list[int], int]]) -> list[tuple[int, int, int, int, int]]:
+    """(length, first, last, sequence, offset): the pieces of a length that are
+    numbered ``first`` to ``last`` (excluded) take one sequence each, from
+    ``sequence`` on, at that offset."""
     taken: dict[int, int] = defaultdict(int)
     rows, sequence = [], 0
     for lengths, times in ways:
         offset = 0
         for length in lengths:
-            rows.append((length, taken[length], sequence, offset))
+            rows.append((length, taken[length], taken[length] + times, sequence, offset))
             taken[length] += times
             offset += length
         sequence += times
-    return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
+    return rows
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id: int = 1, keep_ids: bool = False,
@@ -180,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
                     for start in range(0, len(ids), size):
                         piece = ids[start:start + size]
                         rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, numbers[len(piece)],
-                                     piece.astype(np.int32) if keep_ids else None))
+                                     piece.view(np.int32) if keep_ids else None))
                         numbers[len(piece)] += 1
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "part", "number", "ids"]
                                    ).astype({"id": "Int64"})
@@ -193,15 +194,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = counts.select("length", "part", F.expr("sum(n) over (partition by length order by part) - n").alias("before"))
     total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = docs.sparkSession.sparkContext.broadcast(_places(plan(total, size)))
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        table = places.value
-        key = (table[:, 0] << 48) + table[:, 1]
-        row = table[np.searchsorted(key, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1]
-        return pd.DataFrame({"sequence_id": row[:, 2] + number.to_numpy() - row[:, 1], "offset": row[:, 3]})
-
-    return (pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("number")))
-            .select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "place.sequence_id", "place.offset",
-                    *["ids"][:keep_ids]))
+    # the plan is small for any corpus: its size follows from ``size`` alone
+    places = docs.sparkSession.createDataFrame(
+        _places(plan(total, size)), "length long, first long, last long, sequence long, offset long")
+    return (pieces.join(before, ["length", "part"]).withColumn("nth", F.col("before") + F.col("number"))
+            .join(F.broadcast(places), "length").where("nth >= first and nth < last")
+            .select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
+                    (F.col("sequence") + F.col("nth") - F.col("first")).alias("sequence_id"), "offset", *["ids"][:keep_ids]))
