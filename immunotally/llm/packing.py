@@ -60,6 +60,10 @@ class WordEncoder:
         self.words: dict[int, bytes] = {}  # by hash; ids as 32-bit integers
         self.parts: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.parts.clear()
+
     def _part(self, part: str) -> bytes:
         shown = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_SHOWN)
         ids = self.parts[part] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
@@ -77,8 +81,7 @@ class WordEncoder:
         hashes = [word_hashes(texts[i]) for i in plain]
         distinct, first, at = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED:
-            self.words.clear()
-            self.parts.clear()
+            self.forget()
         keys = distinct.tolist()
         ids = list(map(self.words.get, keys))
         if None in ids:
@@ -185,6 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
                         numbers[len(piece)] += 1
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "part", "number", "ids"]
                                    ).astype({"id": "Int64"})
+        encoder.forget()  # the worker goes on to other stages, which need the memory
 
     path = scratch_folder(docs.sparkSession, "pieces")
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
