@@ -18,7 +18,7 @@ from immunotally.llm.page_text import extract_text
 from immunotally.llm.personal_data import find_personal_data, personal_data_report
 from immunotally.llm.set_join import link_sets
 from immunotally.llm.sharding import place_in_shards
-from immunotally.llm.toxicity import learn_toxicity, score_toxicity
+from immunotally.llm.toxicity import learn_toxicity, score_toxicity, with_labels
 from immunotally.llm.vector_join import link_vectors
 from immunotally.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     id, is held out, so that the score can be judged on them."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = learn_toxicity(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    model = learn_toxicity(with_labels(docs.select("doc_id", "text"), labels.where(~held_out)))
     return (score_toxicity(docs.select("doc_id", "text"), model, score_col="score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 

@@ -118,6 +118,15 @@ def fit(terms: list[np.ndarray], toxic: np.ndarray, used: np.ndarray, seed: int
     return Model(used, float(bias), weights, vectors)
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "toxic",
+                most: int = EXAMPLES) -> DataFrame:
+    """The documents that have a label, for at most ``most`` labels chosen by a
+    hash of the id. So few are sent to the documents; no text is shuffled."""
+    chosen = (labels.select(id_col, label_col).where(F.col(label_col).isin(0, 1))
+              .orderBy(F.xxhash64(id_col), label_col).limit(most))
+    return docs.drop(label_col).join(F.broadcast(chosen), id_col)
+
+
 def learn_toxicity(examples: DataFrame, *, text_col: str = "text", label_col: str = "toxic",
                    most: int = EXAMPLES) -> Model:
     """Learns from labelled texts: from all of them up to ``most``, beyond
