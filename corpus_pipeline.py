@@ -16,7 +16,7 @@ from immunotally.llm.decontamination import mark_leaks
 from immunotally.llm.packing import pack_documents
 from immunotally.llm.personal_data import find_personal_data, redact
 from immunotally.llm.set_join import keep_one_per_group, link_sets
-from immunotally.llm.toxicity import learn_toxicity, score_toxicity
+from immunotally.llm.toxicity import learn_toxicity, score_toxicity, with_labels
 from immunotally.sources.tables import read_table
 from immunotally.workspace import scratch_folder
 
@@ -26,8 +26,7 @@ TOXIC = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(with_labels(docs.select("doc_id", "text"), read_table(spark, sf_dir, "labels")))
     return score_toxicity(docs, model, score_col="__toxicity").where(F.col("__toxicity") < TOXIC).select(docs.columns)
 
 
