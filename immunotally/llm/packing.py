@@ -22,7 +22,6 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,13 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from immunotally.llm.shingles import word_hashes
 from immunotally.workspace import scratch_folder
 
 #: Pieces in a combination at most, and rounds of the fit.
 DEPTH, FIT_ROUNDS = 4, 40
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+#: Parts of texts whose ids a Python worker remembers.
+REMEMBERED = 1_000_000
 
 # Texts of these characters only are split here; all others by the tokenizer.
 _LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
@@ -49,55 +47,35 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b
 _SHOWN = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 
+class KnownParts(dict):
+    """The ids of parts (words, digits, runs of signs) as bytes of 32-bit
+    integers; a part is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(_SHOWN)
+        ids = self[part] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+        return ids
+
+
 class WordEncoder:
     """Gives the ids that a lower-casing word tokenizer gives for texts, but
-    encodes each distinct word once. No token of such a tokenizer spans white
-    space, so the ids of a text are those of its words."""
+    encodes a repeated part once. No token of such a tokenizer spans two parts,
+    so the ids of a text are those of its parts."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenize = self.tokenizer.model.tokenize
-        self.words: dict[int, bytes] = {}  # by hash; ids as 32-bit integers
-        self.parts: dict[str, bytes] = {}
-
-    def forget(self) -> None:
-        self.words.clear()
-        self.parts.clear()
-
-    def _part(self, part: str) -> bytes:
-        shown = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_SHOWN)
-        ids = self.parts[part] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
-        return ids
+        self.known = KnownParts(self.tokenizer)
 
-    def _word(self, word: str) -> bytes:
-        word = word.lower()
-        return self.parts.get(word) or b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        plain = [i for i, t in enumerate(texts) if "<|" not in t and _PLAIN.fullmatch(t)]
-        out = [np.zeros(0, dtype="<u4")] * len(texts)
-        for i in set(range(len(texts))).difference(plain):
-            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, dtype="<u4")
-        hashes = [word_hashes(texts[i]) for i in plain]
-        distinct, first, at = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
-        if len(self.words) > REMEMBERED:
-            self.forget()
-        keys = distinct.tolist()
-        ids = list(map(self.words.get, keys))
-        if None in ids:
-            words = list(chain.from_iterable(texts[i].split() for i in plain))
-            for k, place in enumerate(first.tolist()):
-                if ids[k] is None:
-                    ids[k] = self.words[keys[k]] = self._word(words[place])
-        table = np.frombuffer(b"".join(ids), dtype="<u4")
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        lengths = sizes[at]
-        ends = np.append(0, lengths.cumsum())
-        flat = table[np.repeat((sizes.cumsum() - sizes)[at] - ends[:-1], lengths) + np.arange(ends[-1])]
-        stops = ends[np.cumsum([0, *map(len, hashes)])]
-        for i, start, stop in zip(plain, stops, stops[1:]):
-            out[i] = flat[start:stop]
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        if "<|" in text or not _PLAIN.fullmatch(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, _PARTS.findall(text.lower()))), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
@@ -179,8 +157,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
             for at in range(0, len(batch), 1000):
                 some = batch.iloc[at:at + 1000]
                 rows = []
-                for doc, ids in zip(some["id"], encoder.encode(some["text"].fillna("").tolist())):
-                    ids = np.append(ids, last)
+                for doc, text in zip(some["id"], some["text"].fillna("")):
+                    ids = np.append(encoder.encode(text), last)
                     for start in range(0, len(ids), size):
                         piece = ids[start:start + size]
                         rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, numbers[len(piece)],
@@ -188,7 +166,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
                         numbers[len(piece)] += 1
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "part", "number", "ids"]
                                    ).astype({"id": "Int64"})
-        encoder.forget()  # the worker goes on to other stages, which need the memory
 
     path = scratch_folder(docs.sparkSession, "pieces")
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
