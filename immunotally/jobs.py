@@ -134,6 +134,16 @@ def baseline_patient_counts(spark: SparkSession, root: str) -> DataFrame:
     return tr.baseline_patient_counts(baseline_subset(spark, root))
 
 
+def change_from_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Each later cohort percentage against the patient's own baseline."""
+    return tr.change_from_baseline(*_stored(spark, root))
+
+
+def response_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Every baseline sample's probability of a response."""
+    return tr.response_prediction(*_stored(spark, root))
+
+
 def cohort_sizes_by_timepoint(spark: SparkSession, root: str) -> DataFrame:
     """Cohort samples and patients per time point and response."""
     return tr.cohort_sizes_by_timepoint(response_cohort(spark, root), _t(spark, root, "samples"))
@@ -420,8 +430,7 @@ def sheet_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def sheet_file_stream_load(spark: SparkSession, root: str, landed: str) -> DataFrame:
     """Merge export files landed under ``landed`` into a copy of the stored
-    tables as a file stream, one file per micro-batch; final rows per
-    table."""
+    tables as a file stream; final rows per table."""
     folder = scratch_folder(spark, "sheet_file_stream_load")
     store = f"{folder}/store"
     copy_tables(spark, root, store, S.TABLES)

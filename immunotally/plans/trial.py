@@ -7,12 +7,15 @@ store written by the loaders, on a snapshot, or on tables from a catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunotally import schema as S
 from immunotally.functions.arith import exact_percentage
-from immunotally.operators.frequency import null_safe_join, value_counts, with_total
+from immunotally.operators.frequency import value_counts, with_total
 from immunotally.operators.stats import (
     approx_quartiles,
     box_outliers,
@@ -213,6 +216,63 @@ def cohort_sizes_by_timepoint(cohort: DataFrame, samples: DataFrame) -> DataFram
                  F.count_distinct("patient_id").alias("n_patients")))
 
 
+# --- course and outlook ------------------------------------------------------
+
+def change_from_baseline(counts: DataFrame, samples: DataFrame, patients: DataFrame) -> DataFrame:
+    """How far each population's percentage has moved from the patient's own
+    baseline, for every cohort count row taken after the baseline time.
+
+    The baseline pools the cells of all of the patient's baseline samples. It
+    is null, and the change with it, when there are none, when they lack the
+    population, or when they hold no cells. Both percentages have two decimals.
+    """
+    cells = (baseline_subset(samples, patients).select("sample_id", "patient_id")
+             .join(counts.select("sample_id", "population", "count"), "sample_id")
+             .groupBy("patient_id", "population").agg(F.sum("count").alias("_cells")))
+    # One row per patient and population is left, so the window stays small.
+    total = F.sum("_cells").over(Window.partitionBy("patient_id"))
+    baseline = (cells.withColumn("_total", total)
+                .select("patient_id", "population", exact_percentage(F.col("_cells"), F.col("_total")).alias("baseline_percentage")))
+    later = (cohort_samples(samples, patients).where(F.col("time_from_treatment_start") > S.BASELINE_TIME)
+             .select("sample_id", "patient_id", "response", "time_from_treatment_start"))
+    own = counts.join(later.select("sample_id"), "sample_id", "left_semi")
+    rows = (with_total(own, ["sample_id"], "count").join(later, "sample_id")
+            .withColumn("percentage", exact_percentage(F.col("count"), F.col("total_count"))))
+    return rows.join(baseline, ["patient_id", "population"], "left").select(
+        "id", "sample_id", "patient_id", "population", "response", "time_from_treatment_start", "percentage",
+        "baseline_percentage", F.round(F.col("percentage") - F.col("baseline_percentage"), 2).alias("change"))
+
+
+def response_prediction(counts: DataFrame, samples: DataFrame, patients: DataFrame) -> DataFrame:
+    """The probability that a baseline sample's patient responds, from the
+    percentages of the five panel populations: ``sample_id, patient_id,
+    response, probability``.
+
+    A logistic regression on standardised percentages, with a small penalty on
+    large weights, learns from the baseline samples of known responders and
+    non-responders. Samples still awaiting a response are scored too. Samples
+    that lack a population, hold one twice or have no cells are left out.
+    Without both outcomes nothing can be learned, and there are no rows.
+    """
+    baseline = baseline_subset(samples, patients).select("sample_id", "patient_id", "response")
+    panel = [F.col("population") == p for p in S.POPULATIONS]
+    wide = (counts.join(baseline.select("sample_id"), "sample_id", "left_semi").groupBy("sample_id")
+            .agg(F.sum("count").alias("_total"), F.array(*[F.count_if(p) for p in panel]).alias("_rows"),
+                 *[F.sum(F.when(is_p, F.col("count"))).alias(p) for p, is_p in zip(S.POPULATIONS, panel)])
+            .where(F.forall("_rows", lambda n: n == 1))
+            .select("sample_id", *[exact_percentage(F.col(p), F.col("_total")).alias(p) for p in S.POPULATIONS])
+            .dropna(subset=list(S.POPULATIONS)))
+    usable = VectorAssembler(inputCols=list(S.POPULATIONS), outputCol="_shares").transform(baseline.join(wide, "sample_id"))
+    known = (usable.where(F.col("response").isin(S.RESPONDER, S.NON_RESPONDER))
+             .select("_shares", (F.col("response") == S.RESPONDER).cast("double").alias("_responds")))
+    if known.select("_responds").distinct().count() < 2:
+        return baseline.withColumn("probability", F.lit(0.0)).where(F.lit(False))
+    model = LogisticRegression(featuresCol="_shares", labelCol="_responds", probabilityCol="_p", predictionCol="_label",
+                               rawPredictionCol="_raw", regParam=0.01, maxIter=500, tol=1e-10).fit(known)
+    return model.transform(usable).select("sample_id", "patient_id", "response",
+                                          vector_to_array("_p")[1].alias("probability"))
+
+
 # --- stored-table profiles -------------------------------------------------
 
 def zero_total_samples(counts: DataFrame) -> DataFrame:
@@ -262,6 +322,3 @@ def project_enrolment(projects: DataFrame, patients: DataFrame, samples: DataFra
     return out.where(F.col("project_id").isNotNull() & (F.col("in_registry").isNotNull() | F.col("n_patients").isNotNull())).select(
         "project_id", F.coalesce("in_registry", F.lit(False)).alias("in_registry"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_patients", "n_samples", "n_baseline")])
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["null_safe_join"]
