@@ -4,14 +4,18 @@ A page is read as a stream of parser events. Its text is laid out in lines, one
 per block. Lines of running text have much text per tag, lines of menus little;
 smoothed over neighbouring lines, these ratios fall into two clusters, and the
 element that holds most of the upper cluster is the content. All blocks in it
-belong to the text, short ones included, except those whose own elements name
-them as something else, such as a form or a list of comments.
+belong to the text, short ones included, except those whose elements name them as something else, such as
+a form or a list of comments. Such a name counts for little when the element
+holds the article itself: whole pages stand in one form, or in a wrapper whose
+class mentions the sidebar beside the text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,8 +29,10 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements without a closing tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
-SKIPPED = frozenset("""nav footer aside form script style noscript template head title button select textarea svg
-    iframe object canvas menu dialog""".split())
+SKIPPED = frozenset("""script style noscript template head title button select textarea svg iframe object
+    canvas""".split())
+#: Elements that hold other text than the article, unless an article or main stands in them.
+BESIDE = frozenset("nav footer aside menu dialog".split())
 #: Words of a class, id or role that mark an element as no part of the text.
 MARKED = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie
     cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pager
@@ -34,24 +40,48 @@ MARKED = frozenset("""ad ads advert advertisement advertising banner breadcrumb
     complementary contentinfo navigation search""".split())
 #: Elements that may hold the content; a page's own header inside one stays.
 HOLDERS = frozenset("article main section div td body html".split())
+#: Characters of running text that show an article where the elements' names speak against it.
+LEAST_TEXT = 250
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    #: Characters inside links.
+    linked: int
+    #: The elements around the line that may hold the content, outermost first.
+    path: tuple[int, ...]
+    #: The elements around the line whose names speak against it, outermost first.
+    doubts: tuple[int, ...]
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, path) for each block; a path names the elements
-    around it. ``skip`` counts the open elements that are no part of the text."""
+    """Collects a line for each block. ``skip`` counts the open elements that
+    are no part of the text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
+        self.open: list[tuple[str, int, bool, bool]] = []
         self.parts: list[str] = []
-        self.tags = self.count = self.skip = 0
+        self.tags = self.count = self.skip = self.linked = 0
+        self.in_link = False
+        #: Each article and main, with the doubtful elements around it.
+        self.articles: dict[int, tuple[int, ...]] = {}
+        self.mains: set[int] = set()
+        #: Doubtful elements that only an article or main inside them can clear.
+        self.beside: set[int] = set()
+
+    def doubts(self) -> tuple[int, ...]:
+        return tuple(n for _, n, _, doubtful in self.open if doubtful)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in HOLDERS)))
+            path = tuple(n for tag, n, _, _ in self.open if tag in HOLDERS)
+            self.lines.append(_Line(text, self.tags, self.linked, path, self.doubts()))
             self.tags = 0
+        self.linked = 0
         self.parts.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,12 +97,19 @@ class _Lines(HTMLParser):
         if tag in EMPTY:
             return
         self.count += 1
-        words = set(re.findall("[a-z]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()))
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(words & MARKED) \
-            or tag == "header" and not inside
-        self.skip += skipped
-        self.open.append((tag, self.count, skipped))
+        self.in_link |= tag == "a"
+        marked = bool(attrs) and not MARKED.isdisjoint(
+            re.findall("[a-z]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()))
+        if tag == "main" or tag == "article" and not marked:
+            self.articles[self.count] = self.doubts()
+            if tag == "main":
+                self.mains.add(self.count)
+        if tag in BESIDE:
+            self.beside.add(self.count)
+        doubtful = tag in BESIDE or tag == "form" or marked and tag not in ("html", "body", "article", "main") \
+            or tag == "header" and not any(t in ("article", "main") for t, _, _, _ in self.open)
+        self.skip += tag in SKIPPED
+        self.open.append((tag, self.count, tag in SKIPPED, doubtful))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -82,7 +119,7 @@ class _Lines(HTMLParser):
         the barriers is open inside it."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.skip -= sum(s for _, _, s in self.open[i:])
+                self.skip -= sum(s for _, _, s, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in barriers:
@@ -92,7 +129,9 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        self.close_tag(tag, frozenset() if tag in HOLDERS or tag in SKIPPED else HOLDERS)
+        elif tag == "a":
+            self.in_link = False
+        self.close_tag(tag, frozenset() if tag in HOLDERS or tag in SKIPPED or tag in BESIDE or tag == "form" else HOLDERS)
 
     def close_page(self) -> None:
         """Take what stands after the last complete tag."""
@@ -102,6 +141,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skip:
             self.parts.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
 
 def _smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -112,26 +153,61 @@ def _smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratios)), weights, mode="full")[reach:reach + len(ratios)]
 
 
+def _cleared(page: _Lines, running: np.ndarray) -> set[int]:
+    """The doubtful elements that hold the article after all."""
+    weight: Counter[int] = Counter()
+    for line, good in zip(page.lines, running):
+        for n in {*line.path, *line.doubts} if good else ():
+            weight[n] += len(line.text)
+    largest = max((weight[n] for n in page.articles if n not in page.mains), default=0)
+    cleared: set[int] = set()
+    for n, doubts in page.articles.items():
+        # much shorter articles in doubtful places are teasers
+        if weight[n] and (n in page.mains or 2 * weight[n] >= largest):
+            cleared.update(doubts)
+    while True:
+        shown, has_article, hidden = 0, False, set()
+        for line, good in zip(page.lines, running):
+            outer = next((n for n in line.doubts if n not in cleared), None)
+            if outer is not None:
+                hidden.add(outer)
+            elif good:
+                shown += len(line.text)
+                has_article = has_article or any(n in page.articles for n in line.path)
+        most = max(hidden - page.beside, key=lambda n: weight[n], default=None)
+        # long comments often outweigh an article that the page names as such
+        if most is None or weight[most] < LEAST_TEXT or weight[most] <= shown * (9 if has_article else 1):
+            return cleared
+        cleared.add(most)
+
+
+def _content(lines: list[_Line], running: list[_Line]) -> list[_Line]:
+    """Those of ``lines`` in the innermost element that holds nearly all of the running text."""
+    weight: Counter[int] = Counter()
+    for line in running:
+        for n in line.path:
+            weight[n] += len(line.text)
+    most = sum(len(line.text) for line in running)
+    holder = max((n for n, w in weight.items() if w >= 0.8 * most), default=None)
+    return [line for line in lines if holder is None or holder in line.path]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: white space inside a block becomes one space,
     blocks are joined by one space. Empty when there is none; broken markup is
     read as far as it goes."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close_page()
-    lines = parser.lines
-    if not lines:
+    page = _Lines()
+    page.feed(html or "")
+    page.close_page()
+    if not page.lines:
         return ""
-    ratios = _smooth(np.array([len(text) / max(tags, 1) for text, tags, _ in lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
-    weight: dict[int, int] = {}
-    for (text, _, path), good in zip(lines, content):
-        for n in path if good else ():
-            weight[n] = weight.get(n, 0) + len(text)
-    # the innermost element that holds nearly all of the content
-    most = sum(len(text) for (text, _, _), good in zip(lines, content) if good)
-    holder = max((n for n, w in weight.items() if w >= 0.8 * most), default=None)
-    return " ".join(text for text, _, path in lines if holder is None or holder in path)
+    ratios = _smooth(np.array([len(line.text) / max(line.tags, 1) for line in page.lines]))
+    # a short menu beside a long block has a high ratio too
+    running = (ratios >= min(ratios.std(), ratios.max())) & np.array([2 * line.linked <= len(line.text) for line in page.lines])
+    cleared = _cleared(page, running)
+    shown = [(line, good) for line, good in zip(page.lines, running) if cleared.issuperset(line.doubts)]
+    lines = [line for line, _ in shown]
+    return " ".join(line.text for line in _content(lines, [line for line, good in shown if good] or lines)) if lines else ""
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from immunotally.llm import chat, decontamination, licenses, packing, page_text, personal_data, sharding, toxicity
@@ -78,6 +79,20 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert [page_text.main_text(x) for x in (None, "", "<p", "<nav>Menu</nav>")] == ["", "", "<p", ""]
 
 
+@pytest.mark.parametrize("page", [
+    '<form id="aspnetForm"><div class="menu"><a href="/">Home</a></div><div>{}</div></form>',
+    '<form><article>{}</article></form>',
+    '<div class="content-sidebar-wrap"><main>{}</main><aside>More</aside></div>',
+    '<div class="has-sidebar"><article>{}</article><div class="sidebar">More</div></div>',
+    '<main><div class="has-sidebar"><article>{}</article></div></main>',
+    '<div class="has-sidebar"><div>{}</div><div id="comments"><p>Nice!</p></div></div><footer>Imprint</footer>',
+    '<article>{}</article><div id="comments"><p>' + "I read all of it. " * 200 + '</p></div>',
+])
+def test_main_text_inside_a_form_or_a_marked_wrapper(page):
+    long = ("Many words in a row. " * 30).strip()
+    assert page_text.main_text(f"<body>{page.format(f'<h1>Title</h1><p>{long}</p><p>{long}</p>')}</body>") == f"Title {long} {long}"
+
+
 def test_leaks_survive_edits(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
