@@ -3,8 +3,9 @@
 A page is read as a stream of parser events. Its text is laid out in lines, one
 per block. Lines of running text have much text per tag, lines of menus little;
 smoothed over neighbouring lines, these ratios fall into two clusters, and the
-element that holds most of the upper cluster is the content. All blocks in it
-belong to the text, short ones included, except those whose elements name them as something else, such as
+smallest element that holds all of the upper cluster is the content, or else the
+page's own article or main element. All blocks in it belong to the text, short
+ones included, except those whose elements name them as something else, such as
 a form or a list of comments. Such a name counts for little when the element
 holds the article itself: whole pages stand in one form, or in a wrapper whose
 class mentions the sidebar beside the text.
@@ -181,15 +182,23 @@ def _cleared(page: _Lines, running: np.ndarray) -> set[int]:
         cleared.add(most)
 
 
-def _content(lines: list[_Line], running: list[_Line]) -> list[_Line]:
-    """Those of ``lines`` in the innermost element that holds nearly all of the running text."""
-    weight: Counter[int] = Counter()
-    for line in running:
-        for n in line.path:
-            weight[n] += len(line.text)
-    most = sum(len(line.text) for line in running)
-    holder = max((n for n, w in weight.items() if w >= 0.8 * most), default=None)
-    return [line for line in lines if holder is None or holder in line.path]
+def _content(page: _Lines, lines: list[_Line], running: list[_Line]) -> list[_Line]:
+    """Those of ``lines`` that stand in the same element as the running text."""
+    inside = [line for line in lines if any(n in page.articles for n in line.path)]
+    total = sum(len(line.text) for line in running)
+    if sum(len(line.text) for line in running if any(n in page.articles for n in line.path)) >= 0.8 * total:
+        return inside
+    around = set(running[0].path).intersection(*(line.path for line in running))
+    kept: list[_Line] = []
+    for n in sorted(around, reverse=True):
+        wider = [line for line in lines if n in line.path]
+        more = sum(len(line.text) for line in wider) - sum(len(line.text) for line in kept)
+        linked = sum(line.linked for line in wider) - sum(line.linked for line in kept)
+        # headings and introductions often stand around the text's own element, and so do menus
+        if kept and 2 * linked > more:
+            break
+        kept = wider
+    return kept or lines
 
 
 def main_text(html: str | None) -> str:
@@ -207,7 +216,7 @@ def main_text(html: str | None) -> str:
     cleared = _cleared(page, running)
     shown = [(line, good) for line, good in zip(page.lines, running) if cleared.issuperset(line.doubts)]
     lines = [line for line, _ in shown]
-    return " ".join(line.text for line in _content(lines, [line for line, good in shown if good] or lines)) if lines else ""
+    return " ".join(line.text for line in _content(page, lines, [line for line, good in shown if good] or lines)) if lines else ""
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

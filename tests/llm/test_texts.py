@@ -93,6 +93,16 @@ def test_main_text_inside_a_form_or_a_marked_wrapper(page):
     assert page_text.main_text(f"<body>{page.format(f'<h1>Title</h1><p>{long}</p><p>{long}</p>')}</body>") == f"Title {long} {long}"
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_main_text_keeps_headings_and_short_sections(outer):
+    long, short = ("Many words in a row. " * 60).strip(), ("Some more words here. " * 8).strip()
+    page = f'<body><div class="top"><a href="/">Home</a> <a href="/n">News</a></div><{outer}>{{}}</{outer}>'
+    heading = f'<h1>Title</h1><p>Intro.</p><div class="body"><p>{long}</p><p>{long}</p></div>'
+    assert page_text.main_text(page.format(heading)) == f"Title Intro. {long} {long}"
+    sections = f"<section><p>{long}</p></section><section><p>{short}</p></section>"
+    assert page_text.main_text(page.format(sections)) == f"{long} {short}"
+
+
 def test_leaks_survive_edits(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
