@@ -28,6 +28,8 @@ SEED_WORDS = (3, 6)
 RARE = 1e-8
 #: Test items that one pass over the documents looks for.
 ITEMS_PER_PASS = 50_000
+#: Points that a copy needs at least, whatever its share; of an item too short for them, nearly all it can have.
+LEAST_POINTS, NEARLY_ALL = 8, 0.9
 #: Points for an equal word, a different word, and a word without partner.
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
 
@@ -155,7 +157,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5, tex
     """``docs`` with ``leaks``: an array of (item, start, end, score) for the
     items found in each text, best first. ``start`` and ``end`` count words
     (runs of letters and digits) from 0, the end excluded; ``score`` is the
-    alignment's score over that of a perfect copy, ``least`` or more.
+    alignment's score over that of a perfect copy, ``least`` or more. Short
+    items need more, since half of one is often a common phrase.
 
     Null and empty texts hold no leaks, nor do items with fewer than three
     words. Each item is listed once for a document, at its best place. The
@@ -181,6 +184,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5, tex
 def _leaks_in(texts: pd.Series, items: list[tuple[int, np.ndarray]], seeds: list[tuple[np.ndarray, ...]],
               least: float) -> list[list[dict[str, Any]]]:
     sizes = np.array([len(w) for _, w in items])
+    needed = np.maximum(least, np.minimum(LEAST_POINTS / (MATCH * sizes), NEARLY_ALL))
     filters = [_filter(grams) for grams, _, _ in seeds]
     out: list[dict[int, dict[str, Any]]] = [{} for _ in texts]
     waiting: dict[int, list[tuple[int, int, int, np.ndarray]]] = {}
@@ -195,7 +199,7 @@ def _leaks_in(texts: pd.Series, items: list[tuple[int, np.ndarray]], seeds: list
         for (doc, item, start, _), score, end in zip(jobs, *align(table, windows)):
             score /= MATCH * sizes[item]
             name = items[item][0]
-            if score >= least and score > out[doc].get(name, {"score": 0})["score"]:
+            if score >= needed[item] and score > out[doc].get(name, {"score": 0})["score"]:
                 end = start + int(end)
                 out[doc][name] = {"item": name, "start": max(0, end - int(sizes[item])), "end": end, "score": float(score)}
 

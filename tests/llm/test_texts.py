@@ -119,6 +119,14 @@ def test_leaks_survive_edits(spark):
     assert got[2][0].score > 0.8 and not any(got[i] for i in (3, 90, 91, 92, 93, 94))
 
 
+def test_a_common_phrase_is_no_leak(spark):
+    items = [(1, "What is the capital of France"), (2, "Name the longest river that flows through the capital of France")]
+    docs = [(1, "Paris is the capital of France and lies on the Seine"), (2, "Q: what is the capital of France? A: Paris"),
+            (3, "name the longest river that flows through the old capital of France")]
+    got = decontamination.mark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: [leak.item for leak in r.leaks] for r in got.collect()} == {1: [], 2: [1], 3: [2]}
+
+
 def test_packing_places_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(4)
