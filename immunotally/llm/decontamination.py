@@ -132,7 +132,7 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _hits(words: np.ndarray, seeds: list[tuple[np.ndarray, ...]], filters: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """(item, start) for each place where an item may stand, once for seeds
-    that agree on the place up to a quarter of the item's length."""
+    that agree on the place up to an eighth of the item's length."""
     found = []
     for n, (grams, item, at), maybe in zip(SEED_WORDS, seeds, filters):
         if len(words) < n or not len(grams):
@@ -147,9 +147,13 @@ def _hits(words: np.ndarray, seeds: list[tuple[np.ndarray, ...]], filters: list[
     if not found:
         return np.zeros((0, 2), dtype=np.int64)
     hits = np.unique(np.concatenate(found), axis=0)
-    near = np.zeros(len(hits), dtype=bool)
-    near[1:] = (hits[1:, 0] == hits[:-1, 0]) & (np.diff(hits[:, 1]) <= np.maximum(1, sizes[hits[1:, 0]] // 8))
-    return hits[~near]
+    kept, last, reach = [], -1, 0
+    for row, (item, start) in enumerate(hits.tolist()):
+        # measured from the last place kept: in repetitive text, hits follow each other without end
+        if item != last or start > reach:
+            kept.append(row)
+            last, reach = item, start + max(1, int(sizes[item]) // 8)
+    return hits[kept]
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5, text_col: str = "text",

@@ -127,6 +127,13 @@ def test_a_common_phrase_is_no_leak(spark):
     assert {r.doc_id: [leak.item for leak in r.leaks] for r in got.collect()} == {1: [], 2: [1], 3: [2]}
 
 
+def test_a_leak_after_a_run_of_its_first_words(spark):
+    item = "0 " * 8 + " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "0 " * 700 + item), (2, "0 " * 700)], DOCS)
+    got = decontamination.mark_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {r.doc_id: [(x.start, x.end, x.score) for x in r.leaks] for r in got.collect()} == {1: [(700, 748, 1.0)], 2: []}
+
+
 def test_packing_places_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(4)
