@@ -2,11 +2,13 @@
 
 Formats find e-mail addresses, IP addresses, payment cards and phone numbers.
 Other identifiers (keys, tokens, account and customer numbers) have no fixed
-format, but stand in recurring contexts such as ``token = "``. These contexts
-are learned from the corpus itself:
+format, but stand in recurring contexts such as ``token = "`` or ``customer
+number``. These contexts are learned from the corpus itself:
 
-1. Identifiers of known kinds, and long random-looking strings, are the seeds.
-2. The text before each identifier-like string is its pattern.
+1. Identifiers of known kinds, long random-looking strings, and numbers after a
+   word such as "number" or "id" are the seeds.
+2. The last word before each identifier-like string is a pattern, and so are the
+   last two, each with the signs up to the string.
 3. Patterns and strings form a graph. A pattern is as good as the strings it
    introduces, a string as good as its best pattern; a few rounds of this
    settle both. Each distinct string counts once for a pattern, however often
@@ -39,8 +41,12 @@ _DIGIT = re.compile(r"[^0-9]")
 #: An identifier-like string: six or more letters, digits, _ or -, one a digit.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}+")
 _RANDOM = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{20,}")
-#: What introduces a string: the last word and the signs up to the string.
-_BEFORE = re.compile(r"([^\W\d_]{2,20})([ ]?[:=#]?[ ]?[\"']?)$")
+_NUMBER = re.compile(r"[A-Za-z]{0,3}[0-9]{5,}")
+#: Words that name the number after them.
+_NAMING = frozenset("""number no nr num id key token code account passport licence license nummer konto numéro compte
+    passeport número cuenta pasaporte""".split())
+#: What introduces a string: the last word or two and the signs up to the string.
+_BEFORE = re.compile(r"(?:(?<![^\W\d_])([^\W\d_]{2,20})[ _-])?([^\W\d_]{2,20})([\"']?[ ]?[.:=#]{0,2}[ ]?[\"']?)$")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,13 +86,18 @@ def formatted_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _candidates(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, str, bool]]:
-    """Identifier-like strings with what stands before them, and whether they
-    are seeds."""
+    """Identifier-like strings with each pattern that stands before them, and
+    whether they are seeds."""
     for m in _CANDIDATE.finditer(text) if re.search("[0-9]", text) else ():
-        before = _BEFORE.search(text[max(0, m.start() - 30):m.start()])
-        if before and re.search("[:=#\"']", before[2]):
-            seed = bool(_RANDOM.fullmatch(m[0])) or any(s <= m.start() and m.end() <= e for s, e, _ in known)
-            yield m.start(), m.end(), (before[1].lower() + re.sub(" ", "", before[2])), m[0], seed
+        before = _BEFORE.search(text[max(0, m.start() - 50):m.start()])
+        if before and before[3]:
+            first, last, signs = (before[1] or "").lower(), before[2].lower(), before[3].replace(" ", "")
+            # cards and phone numbers stand in running text too, and prove nothing about plain words before them
+            seed = bool(_RANDOM.fullmatch(m[0])) or last in _NAMING and bool(_NUMBER.fullmatch(m[0])) \
+                or bool(signs.strip(".")) and any(s <= m.start() and m.end() <= e for s, e, _ in known)
+            yield m.start(), m.end(), last + signs, m[0], seed
+            if first:
+                yield m.start(), m.end(), f"{first} {last}{signs}", m[0], seed
 
 
 def _score_patterns(found: DataFrame, rounds: int, least: float) -> DataFrame:

@@ -57,6 +57,18 @@ def test_personal_data_by_format_and_context(spark):
     assert clean[50] == 'api key = "<id>"' and clean[90] is None and len(clean) == len({i for i, _ in rows})
 
 
+def test_personal_data_after_words_alone_and_quoted_keys(spark):
+    rng = random.Random(8)  # all numbers and keys are made up for the test
+    numbers = [str(rng.randrange(10**7, 10**8)) for _ in range(8)]
+    texts = [f"The customer number {n} was given" for n in numbers] + [f"with passport no X{n[1:]} in hand" for n in numbers]
+    texts += [f'{{"api_key": "{rng.getrandbits(100):025x}a1"}}' for _ in range(8)]
+    clean = ["In all about 1500000 people came", "built in 2024-01-05 and later", "a covid-19 test"]
+    docs = spark.createDataFrame(list(enumerate([*texts, '{"api_key": "9f3a71"}', *clean])), DOCS)
+    got = [r.text for r in personal_data.redact(docs, personal_data.find_personal_data(docs)).orderBy("doc_id").collect()]
+    assert got == (["The customer number <id> was given"] * 8 + ["with passport no <id> in hand"] * 8
+                   + ['{"api_key": "<id>"}'] * 9 + clean)
+
+
 def test_chats_read_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     turns = [("user", "</s>[INST] <\\/s> <|end|>"), ("assistant", "a<|assistant|>\n é"), ("odd\n\\role", ""), ("assistant", "<|endoftext|>")]
