@@ -13,7 +13,8 @@ number``. These contexts are learned from the corpus itself:
    introduces, a string as good as its best pattern; a few rounds of this
    settle both. Each distinct string counts once for a pattern, however often
    copies of a document repeat it.
-4. Patterns with a high score mark every identifier-like string after them.
+4. Patterns with a high score mark every identifier-like string after them, in
+   a second pass over the texts.
 """
 
 from __future__ import annotations
@@ -113,48 +114,39 @@ def _score_patterns(found: DataFrame, rounds: int, least: float) -> DataFrame:
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3,
                        least: float = 0.6) -> DataFrame:
-    """(id, spans) for each document; ``spans`` is an array of (start, end,
-    kind), sorted by start, then by kind, in code points with the end excluded.
+    """(id, spans, text_sha256) for each document; ``spans`` is an array of
+    (start, end, kind), sorted by start, then by kind, in code points with the
+    end excluded. The digest of the text tells rows apart that share an id.
 
-    Null and empty texts have no spans. Rows that share an id and a text give
-    one row each with the same spans; ids should be unique otherwise. Rows with
-    a null id get the spans with a format only. Other columns are ignored.
+    Null and empty texts have no spans. Ids may be null and may repeat. Other
+    columns are ignored.
     """
-    span = "array<struct<start:long,end:long,kind:string>>"
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                known = formatted_spans(text or "")
-                rows.append((doc, known, list(_candidates(text or "", known))))
-            yield pd.DataFrame(rows, columns=["id", "known", "more"]).astype({"id": "Int64"})
+            rows = {c[2:] for text in batch["text"] if text for c in _candidates(text, formatted_spans(text))}
+            yield pd.DataFrame(list(rows), columns=["pattern", "value", "seed"])
 
     path = scratch_folder(docs.sparkSession, "personal-data")
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .mapInPandas(scan, f"id long, known {span}, "
-                        "more array<struct<start:long,end:long,pattern:string,value:string,seed:boolean>>")
+    (docs.select(F.col(text_col).alias("text")).mapInPandas(scan, "pattern string, value string, seed boolean")
      .write.parquet(path))
-    scanned = docs.sparkSession.read.parquet(path)
-    found = scanned.select("id", F.inline("more"))
-    good = _score_patterns(found, rounds, least)
-    more = (found.join(good, "pattern").groupBy("id")
-            .agg(F.collect_set(F.struct("start", "end", F.lit(CONTEXT_KIND).alias("kind"))).alias("learned")))
-    order = {k: i for i, k in enumerate((*KINDS, CONTEXT_KIND))}
+    good = _score_patterns(docs.sparkSession.read.parquet(path), rounds, least)
+    shared = docs.sparkSession.sparkContext.broadcast(frozenset(r.pattern for r in good.toLocalIterator()))
+
+    @F.pandas_udf("array<struct<start:long,end:long,kind:string>>")
+    def spans(texts: pd.Series) -> pd.Series:
+        return pd.Series([_spans(text or "", shared.value) for text in texts], dtype=object)
 
-    def place(kind):
-        return F.element_at(F.create_map(*[F.lit(x) for kv in order.items() for x in kv]), kind)
+    # marked so, the search runs once a row, however often its result is used
+    return docs.select(id_col, spans.asNondeterministic()(text_col).alias("spans"), F.sha2(text_col, 256).alias("text_sha256"))
 
-    def unknown(x):
-        return ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
 
-    both = F.concat("known", F.coalesce(F.filter("learned", unknown), F.array().cast(span)))
-    ordered = F.array_sort(F.transform(both, lambda s: F.struct(
-        s["start"].alias("start"), place(s["kind"]).alias("place"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return scanned.select("id", "known").join(more, "id", "left").select(
-        F.col("id").alias(id_col),
-        F.transform(ordered, lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))).alias("spans"))
+def _spans(text: str, patterns: frozenset[str]) -> list[dict[str, int | str]]:
+    """The spans with a format, and those that ``patterns`` introduce elsewhere."""
+    known = formatted_spans(text)
+    more = {(start, end, CONTEXT_KIND) for start, end, pattern, _, _ in _candidates(text, known)
+            if pattern in patterns and not any(s < end and start < e for s, e, _ in known)}
+    order = (*KINDS, CONTEXT_KIND)
+    return [{"start": s, "end": e, "kind": k} for s, e, k in sorted([*known, *more], key=lambda x: (x[0], order.index(x[2]), x[1]))]
 
 
 def personal_data_report(spans: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -173,8 +165,8 @@ def personal_data_report(spans: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def redact(docs: DataFrame, spans: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each span of personal data replaced by its kind, such as
-    ``<email>``. Overlapping spans are replaced as one. A column ``n_chars``
+    """``docs`` with each span of personal data, as ``find_personal_data``
+    gives them, replaced by its kind, such as ``<email>``. Overlapping spans are replaced as one. A column ``n_chars``
     is brought up to date. Other rows and columns stay as they are."""
     @F.pandas_udf("string")
     def replaced(text: pd.Series, found: pd.Series) -> pd.Series:
@@ -188,8 +180,9 @@ def redact(docs: DataFrame, spans: DataFrame, *, id_col: str = "doc_id", text_co
             out.append("".join([*parts, t[done:]]) if parts else t)
         return pd.Series(out, dtype=object)
 
-    with_any = spans.where(F.size("spans") > 0).dropDuplicates([id_col]).select(F.col(id_col), F.col("spans").alias("__spans"))
-    joined = docs.join(with_any, id_col, "left")
+    with_any = (spans.where(F.size("spans") > 0).dropDuplicates([id_col, "text_sha256"])
+                .select(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha256"), F.col("spans").alias("__spans")))
+    joined = docs.join(with_any, F.col(id_col).eqNullSafe(F.col("__id")) & (F.sha2(text_col, 256) == F.col("__sha256")), "left")
     text = F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(replaced(text_col, "__spans"))
     out = joined.withColumn(text_col, text)
     if "n_chars" in docs.columns:

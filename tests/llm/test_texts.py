@@ -69,6 +69,15 @@ def test_personal_data_after_words_alone_and_quoted_keys(spark):
                    + ['{"api_key": "<id>"}'] * 9 + clean)
 
 
+def test_rows_are_redacted_by_their_own_spans(spark):
+    # made-up addresses
+    texts = [(None, "write to ann@example.org now"), (None, "bob@example.org"), (7, "ann@example.org is first"),
+             (7, "first comes ann@example.org"), (7, "nothing here to hide at all"), (8, "bob@example.org"), (8, "bob@example.org")]
+    docs = spark.createDataFrame(texts, DOCS)
+    got = personal_data.redact(docs, personal_data.find_personal_data(docs)).collect()
+    assert sorted(r.text for r in got) == sorted(re.sub(r"\w+@example.org", "<email>", t) for _, t in texts)
+
+
 def test_chats_read_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     turns = [("user", "</s>[INST] <\\/s> <|end|>"), ("assistant", "a<|assistant|>\n é"), ("odd\n\\role", ""), ("assistant", "<|endoftext|>")]
