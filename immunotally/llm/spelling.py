@@ -14,8 +14,6 @@ letter between them. Tasks number nodes alike without sharing a trie.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,27 +27,13 @@ from immunotally.workspace import checkpointed
 
 #: Letters of a word; A-Z count as a-z. A pair of nodes is common to one word for each of them at most.
 LETTERS = "a-zÀ-ÿ"
-#: Distinct words that a task counts before it passes the counts on.
-COUNTED = 200_000
 
 
 def count_words(docs: DataFrame, text_col: str, least_letters: int, least_count: int) -> DataFrame:
     """(word, n) for the runs of letters that are long and frequent enough."""
-    pattern = re.compile(f"[{LETTERS}]{{{least_letters},}}")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                # in UTF-8, only ASCII letters change case
-                seen.update(pattern.findall((text or "").encode().lower().decode()))
-                if len(seen) > COUNTED:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
-                    seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"])
-
-    return (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = F.regexp_extract_all(F.translate(text_col, capitals, capitals.lower()), F.lit(f"[{LETTERS}]{{{least_letters},}}"), F.lit(0))
+    return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
 def trie_nodes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
