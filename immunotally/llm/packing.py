@@ -34,8 +34,8 @@ from immunotally.workspace import scratch_folder
 
 #: Pieces in a combination at most, and rounds of the fit.
 DEPTH, FIT_ROUNDS = 4, 40
-#: Parts of texts whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Parts of texts whose ids a Python worker remembers, twice at most, and the characters of such a part.
+REMEMBERED, PART_CHARS = 150_000, 40
 
 # Texts of these characters only are split here; all others by the tokenizer.
 _LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
@@ -49,15 +49,24 @@ _SHOWN = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 class KnownParts(dict):
     """The ids of parts (words, digits, runs of signs) as bytes of 32-bit
-    integers; a part is encoded when it is first asked for."""
+    integers; a part is encoded when it is first asked for. Once full, it keeps
+    its parts aside and starts anew, so parts in use stay known and others go."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenize = tokenizer.model.tokenize
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        shown = part if part.isascii() else part.encode().decode("latin-1").translate(_SHOWN)
-        ids = self[part] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+        ids = self.aside.get(part)
+        if ids is None:
+            shown = part if part.isascii() else part.encode().decode("latin-1").translate(_SHOWN)
+            ids = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+        if len(part) <= PART_CHARS:
+            if len(self) >= REMEMBERED:
+                self.aside = dict(self)
+                self.clear()
+            self[part] = ids
         return ids
 
 
@@ -73,8 +82,6 @@ class WordEncoder:
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         return np.frombuffer(b"".join(map(self.known.__getitem__, _PARTS.findall(text.lower()))), dtype="<u4")
 
 
