@@ -20,7 +20,9 @@ number``. These contexts are learned from the corpus itself:
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -74,7 +76,8 @@ def formatted_spans(text: str) -> list[tuple[int, int, str]]:
     out = [(s, e, "email") for s, e in _emails(text)] if "@" in text else []
     if re.search("[0-9]", text):
         for m in _IP.finditer(text) if text.count(".") > 2 else ():
-            if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+            parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+            if all(len(p) < 4 and int(p) < 256 for p in parts):
                 out.append((*m.span(), "ip"))
         for m in _CARD.finditer(text):
             digits = _DIGIT.sub("", m[0])
@@ -86,7 +89,24 @@ def formatted_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _candidates(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, str, bool]]:
+class _Places:
+    """Finds out whether a stretch of text lies in one of many spans, or touches one."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]) -> None:
+        self.starts = [s for s, _, _ in spans]
+        #: How far the spans up to each one reach.
+        self.reach = list(accumulate((e for _, e, _ in spans), max))
+
+    def hold(self, start: int, end: int) -> bool:
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.reach[before - 1] >= end
+
+    def touch(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
+def _candidates(text: str, known: _Places) -> Iterator[tuple[int, int, str, str, bool]]:
     """Identifier-like strings with each pattern that stands before them, and
     whether they are seeds."""
     for m in _CANDIDATE.finditer(text) if re.search("[0-9]", text) else ():
@@ -95,7 +115,7 @@ def _candidates(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[
             first, last, signs = (before[1] or "").lower(), before[2].lower(), before[3].replace(" ", "")
             # cards and phone numbers stand in running text too, and prove nothing about plain words before them
             seed = bool(_RANDOM.fullmatch(m[0])) or last in _NAMING and bool(_NUMBER.fullmatch(m[0])) \
-                or bool(signs.strip(".")) and any(s <= m.start() and m.end() <= e for s, e, _ in known)
+                or bool(signs.strip(".")) and known.hold(*m.span())
             yield m.start(), m.end(), last + signs, m[0], seed
             if first:
                 yield m.start(), m.end(), f"{first} {last}{signs}", m[0], seed
@@ -123,7 +143,7 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {c[2:] for text in batch["text"] if text for c in _candidates(text, formatted_spans(text))}
+            rows = {c[2:] for text in batch["text"] if text for c in _candidates(text, _Places(formatted_spans(text)))}
             yield pd.DataFrame(list(rows), columns=["pattern", "value", "seed"])
 
     path = scratch_folder(docs.sparkSession, "personal-data")
@@ -143,8 +163,9 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 def _spans(text: str, patterns: frozenset[str]) -> list[dict[str, int | str]]:
     """The spans with a format, and those that ``patterns`` introduce elsewhere."""
     known = formatted_spans(text)
-    more = {(start, end, CONTEXT_KIND) for start, end, pattern, _, _ in _candidates(text, known)
-            if pattern in patterns and not any(s < end and start < e for s, e, _ in known)}
+    places = _Places(known)
+    more = {(start, end, CONTEXT_KIND) for start, end, pattern, _, _ in _candidates(text, places)
+            if pattern in patterns and not places.touch(start, end)}
     order = (*KINDS, CONTEXT_KIND)
     return [{"start": s, "end": e, "kind": k} for s, e, k in sorted([*known, *more], key=lambda x: (x[0], order.index(x[2]), x[1]))]
 
