@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Strings that chat templates use as control markers, after the first bracket.
-_CONTROL = r"(\|[^|<>\s]{1,40}\|>|/?s>|/?INST\]|/?SYS>>|<SYS>>|</SYS>>)"
-_PLAIN = re.compile(r"([<\[])(\\*)" + _CONTROL)
-_ESCAPED = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
+#: What follows the first bracket of the control markers of chat templates. One
+#: marker may stand inside another; backslashes in either change nothing.
+_CONTROL = r"(?=\\*(?:\|[^|<>\s]+\|>|/?s>|/?INST\]|/?SYS>>|<\\*/?SYS>>))"
+_PLAIN = re.compile(r"([<\[])" + _CONTROL)
+_ESCAPED = re.compile(r"([<\[])\\" + _CONTROL)
 #: Markers by role; any other role is written as "other" and named in its text.
 ROLES = ("system", "user", "assistant", "tool", "other")
 END = "<|end|>"
@@ -37,12 +38,12 @@ def _tokenizer(path: str) -> Tokenizer:
 
 def escape(text: str) -> str:
     """Put a backslash into each control string: ``</s>`` becomes ``<\\/s>``."""
-    return _PLAIN.sub(r"\1\\\2\3", text)
+    return _PLAIN.sub(r"\1\\", text)
 
 
 def unescape(text: str) -> str:
     """The text that ``escape`` was given."""
-    return _ESCAPED.sub(r"\1\2\3", text)
+    return _ESCAPED.sub(r"\1", text)
 
 
 def _joined(role: str, text: str) -> tuple[int, str]:
