@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from immunotally.llm.shingles import ngram_hashes, word_hashes
 
-#: Words in a seed: three where these are rare together, else six.
-SEED_WORDS = (3, 6)
+#: Words in a seed: three where these are rare together, else six, or all of a shorter item.
+SEED_WORDS = (3, 4, 5, 6)
 #: A run is rare when words drawn at random make it less often than this.
 RARE = 1e-8
 #: Test items that one pass over the documents looks for.
@@ -91,20 +91,20 @@ def _word_shares(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
 def _seeds(items: list[tuple[int, np.ndarray]], words: np.ndarray, shares: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """For each seed length: sorted seed hashes, their item and their place."""
-    found: list[list[tuple[np.ndarray, ...]]] = [[], []]
+    found: dict[int, list[tuple[np.ndarray, ...]]] = {n: [] for n in SEED_WORDS}
+    short, long = SEED_WORDS[0], SEED_WORDS[-1]
     for k, (_, own) in enumerate(items):
         logs = np.log(np.maximum(shares[np.searchsorted(words, own)], 1e-12))
-        short = SEED_WORDS[0]
-        chance = np.convolve(logs, np.ones(short), mode="valid")
-        rare = np.flatnonzero(chance <= np.log(RARE))
-        found[0].append((ngram_hashes(own, short)[rare], np.full(len(rare), k), rare))
-        if len(own) >= SEED_WORDS[1]:
-            grams = ngram_hashes(own, SEED_WORDS[1])
+        rare = np.flatnonzero(np.convolve(logs, np.ones(short), mode="valid") <= np.log(RARE))
+        found[short].append((ngram_hashes(own, short)[rare], np.full(len(rare), k), rare))
+        size = min(long, len(own))
+        if size == long or not len(rare):
+            grams = ngram_hashes(own, size)
             # only where no short seed lies inside
-            at = np.array([i for i in range(len(grams)) if not ((rare >= i) & (rare <= i + SEED_WORDS[1] - short)).any()], dtype=np.int64)
-            found[1].append((grams[at], np.full(len(at), k), at))
+            at = np.array([i for i in range(len(grams)) if not ((rare >= i) & (rare <= i + size - short)).any()], dtype=np.int64)
+            found[size].append((grams[at], np.full(len(at), k), at))
     out = []
-    for parts in found:
+    for parts in found.values():
         grams, item, at = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(3))
         order = np.argsort(grams)
         out.append((grams[order].astype(np.uint64), item[order], at[order]))
