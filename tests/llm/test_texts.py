@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -124,6 +125,85 @@ def test_main_text_keeps_headings_and_short_sections(outer):
     assert page_text.main_text(page.format(sections)) == f"{long} {short}"
 
 
+@pytest.mark.parametrize("page, kept", [
+    ('<form id="aspnetForm"><input type="hidden"><div class="x">{}</div><div><label>Search</label><input></div></form>', ""),
+    ('<div class="has-sidebar">{}</div>', ""),
+    ('<div><header class="entry-header"><h1>Own</h1></header><div>{}</div></div>', "Own"),
+    ('<article><header class="header"><h1>Own</h1></header>{}</article>', "Own"),
+    ("<div>{}</div><form><p>" + "Our letter tells many stories. " * 9 + "</p><input></form>", ""),
+    ('<section>{}</section><div class="comments-area"><p>' + "I liked it a lot. " * 30 + "</p></div>", ""),
+    ("<article><![foo bar]>{}</article><!-- not closed", ""),
+])
+def test_short_articles_are_texts_too(page, kept):
+    for text in ("Few words.", "Some more words stand here. " * 8, "Many words in a row. " * 14):
+        got = page_text.main_text(f"<body>{page.format(f'<h2>Title</h2><p>{text}</p>')}</body>")
+        assert got == f"{kept} Title {text}".strip()
+
+
+def test_names_with_other_words_mark_nothing():
+    parts = ['<p class="related-work">{}</p>', '<h2 id="navigation">{}</h2>', '<h2 id="social-life">{}</h2>',
+             '<div class="topic social-science">{}</div>', '<section id="search"><p>{}</p></section>']
+    dropped = '<div class="related-posts">Read on</div><div class="adSlot">Buy</div><p class="notice">Cookies</p><ul id="menu-2"><li>Home</ul>'
+    page = "".join(part.format(f"Part {i}.") for i, part in enumerate(parts))
+    assert page_text.main_text(f"<article><p>Words in a row.</p>{page}{dropped}</article>") == "Words in a row. Part 0. Part 1. Part 2. Part 3. Part 4."
+    assert page_text.main_text(f"<body>{dropped}<form><label>Name</label><input></form></body>") == ""
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<b>x</i>", "<form><article>x", "<a ", "<a href='", "<!-- x > y", "<![x", "<p class=x>y", "<script></s>"])
+def test_broken_pages_take_time_in_proportion(markup):
+    start = time.process_time()
+    page_text.main_text(markup * 20_000 + "Text")
+    assert time.process_time() - start < 5
+
+
+def test_formats_match_their_patterns():
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def number(span):
+        return re.sub("[^0-9]", "", span)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(number(m)) <= 19 and luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15),
+    }
+    rng = random.Random(6)
+    pieces = ["1", "0", "25", "256", ".", ".", " ", "-", "+", "@", "a", "4111 1111 1111 1111", "(0)", "é", "10.0.0.1", "+1 5550 1234"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(14)))
+        expected = [(m.start(), m.end(), kind) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+        assert personal_data.formatted_spans(text) == sorted(expected, key=lambda s: (s[0], list(kinds).index(s[2])))
+    assert personal_data.formatted_spans("1.1.1." + "0" * 5000) == [(0, 5006, "ip")]
+
+
+def test_long_logs_are_searched_in_proportion():
+    # made-up log lines
+    log = "".join(f"10.0.{i % 256}.7 user{i}@example.org session = ab{i:07d} number {i:08d}\n" for i in range(20_000))
+    start = time.process_time()
+    spans = personal_data._spans(log, frozenset(["session="]))
+    assert sum(s["kind"] == "id" for s in spans) == 20_000 and time.process_time() - start < 20
+
+
+def test_control_strings_inside_others_are_escaped():
+    rng = random.Random(8)
+    control = re.compile(r"[<\[](\|[^|<>\s]+\|>|/?s>|/?INST\]|/?SYS>>|<SYS>>|</SYS>>)")
+    pieces = ["<", "|", "[INST]", ">", "\\", "</s>", "x", "[/", "<<SYS>>", "SYS>>", "[", "INST]", " ", "s>"]
+    for text in ["<|[INST]|>", *("".join(rng.choice(pieces) for _ in range(rng.randrange(9))) for _ in range(40_000))]:
+        assert chat.unescape(chat.escape(text)) == text and not control.search(chat.escape(text))
+
+
+def test_copies_of_short_items_are_leaks(spark):
+    rng = random.Random(9)
+    words = "it was for this and that we had one".split()
+    items = [(i, " ".join(rng.choice(words) for _ in range(3 + i % 5))) for i in range(40)]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randrange(60))) for _ in range(60)] + [text for _, text in items]
+    got = decontamination.mark_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, leak.item) for r in got.collect() for leak in r.leaks}
+    assert found >= {(d, i) for d, text in enumerate(texts) for i, item in items if f" {item} " in f" {text} "}
+
+
 def test_leaks_survive_edits(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
