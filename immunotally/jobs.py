@@ -428,6 +428,14 @@ def sheet_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ld.merge_load(_sheet(spark, root), store)
 
 
+def sheet_merge_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each export file inserts and updates when the files are merged one
+    after the other; recorded by the merge beside the tables it writes."""
+    store = _working_store(spark, root, "sheet_merge_history")
+    ld.merge_load(_sheet(spark, root), store, with_history=True)
+    return ld.read_merge_history(spark, store)
+
+
 def sheet_file_stream_load(spark: SparkSession, root: str, landed: str) -> DataFrame:
     """Merge export files landed under ``landed`` into a copy of the stored
     tables as a file stream; final rows per table."""
