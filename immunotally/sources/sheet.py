@@ -8,9 +8,11 @@ A raw sheet row holds the fifteen export fields as text plus its lineage
 from __future__ import annotations
 
 import csv
-import io
+import re
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,45 +110,64 @@ def scan_sheet(raw: DataFrame) -> DataFrame:
     return parse_lines(distinct_lines(raw)).select(*SCANNED_SHEET.fieldNames())
 
 
-def _records(src_file: str, content: bytes | str) -> list[tuple[str | None, ...]]:
-    """The data records of one export file, in the order of ``SHEET_FIELDS``."""
-    text = content if isinstance(content, str) else bytes(content).decode("utf-8")
-    rows = (r for r in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if r)
-    header = next(rows, [])
-    missing = [f for f in SHEET_FIELDS if f not in header]
-    if missing:
-        raise ValueError(f"{src_file} lacks column(s): {', '.join(missing)}")
-    places, out = [header.index(f) for f in SHEET_FIELDS], []
-    for number, row in enumerate(rows, 1):
-        if len(row) > len(header):
-            raise ValueError(f"{src_file}, record {number}: {len(row)} fields, but {len(header)} columns")
-        out.append(tuple(row[i] if i < len(row) and row[i] else None for i in places))
+def _headers(spark: SparkSession, paths: str | list[str], glob: str) -> dict[tuple[str, tuple[str, ...]], list[str]]:
+    """The files under ``paths``, as URLs, by their line ends and the column names in their first record."""
+    def files(kind: str) -> DataFrameReader:
+        return spark.read.format(kind).option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+
+    text = files("text").option("lineSep", "\n").load(paths)
+    lines = (text.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    first = {r.file: r.header for r in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).toLocalIterator()}
+    out: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    for (file,) in files("binaryFile").load(paths).select("_metadata.file_path").toLocalIterator():
+        line = first.get(file, "").removeprefix("\ufeff")
+        names = next(csv.reader([line.removesuffix("\r")]), [])
+        missing = [f for f in SHEET_FIELDS if f not in names]
+        if missing:
+            raise ValueError(f"{unquote(file)} lacks column(s): {', '.join(missing)}")
+        out.setdefault(("\r\n" if line.endswith("\r") else "\n", tuple(names)), []).append(file)
     return out
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """Raw sheet rows from export files, given as (src_file, file_time,
-    content) with the content as text or bytes in UTF-8.
+def _read_layout(spark: SparkSession, line_end: str, names: tuple[str, ...], files: list[str]) -> DataFrame:
+    """The records of files with the same header, and their order of reading."""
+    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))] + [T.StructField("_record", T.StringType())])
+    # a path may hold characters that would stand for others in a pattern
+    plain = [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(file)) for file in files]
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", line_end)
+            .option("columnNameOfCorruptRecord", "_record").option("recursiveFileLookup", True).csv(plain))
+    # the whole record is kept where its length is not the header's; only longer ones are wrong
+    bare = F.regexp_replace("_record", '"[^"]*+"', "")
+    size = F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1
+    return rows.select(
+        F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_modification_time").alias("file_time"),
+        F.monotonically_increasing_id().alias("_at"), F.when(size > len(names), size).alias("_size"), F.lit(len(names)).alias("_columns"),
+        *[F.when(F.col(f"_{names.index(f)}") != "", F.col(f"_{names.index(f)}")).alias(f) for f in SHEET_FIELDS])
+
+
+def read_sheet_csv(spark: SparkSession, paths: str | list[str], glob: str = "*") -> DataFrame:
+    """Raw sheet rows from the export CSV files under ``paths`` whose names
+    match ``glob``. ``src_file`` is a file's path, ``file_time`` its
+    modification time, ``src_row`` the place of a record among its data records.
 
     Each file's columns are bound by its own header: their order does not
     matter, others are ignored, and a missing one fails the read, naming file
     and column. Quoted fields may hold commas, doubled quotes and line breaks.
     Fields that a short record lacks are null; a record with more fields than
-    the header fails the read. A file is parsed by one task, since only its
-    start tells where quotes open.
+    the header fails the read.
+
+    Files with the same header and line ends are read together, so there are as
+    many scans as kinds of files. One task reads a file, since only its start tells where quotes open.
     """
-    csv.field_size_limit(2**31 - 1)
-    records = F.udf(_records, T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in SHEET_FIELDS])))
-    return (files.select("src_file", "file_time", F.posexplode(records("src_file", "content")).alias("_at", "_record"))
-            .select("src_file", (F.col("_at") + 1).cast("long").alias("src_row"), "file_time",
-                    *[F.col(f"_record.{f}").alias(f) for f in SHEET_FIELDS]))
-
-
-def read_sheet_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw sheet rows from export CSV files (see :func:`parse_exports`).
-    ``src_file`` is the file's path, ``file_time`` its modification time."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return parse_exports(files.select(F.col("path").alias("src_file"), F.col("modificationTime").alias("file_time"), "content"))
+    parts = [_read_layout(spark, *layout, files) for layout, files in _headers(spark, paths, glob).items()]
+    if not parts:
+        return spark.createDataFrame([], RAW_SHEET)
+    rows = (reduce(DataFrame.unionByName, parts)
+            .withColumn("src_row", F.row_number().over(Window.partitionBy("src_file").orderBy("_at")).cast("long"))
+            .withColumn("src_file", F.url_decode(F.replace("src_file", F.lit("+"), F.lit("%2B")))))
+    told = F.concat("src_file", F.lit(", record "), "src_row", F.lit(": "), "_size", F.lit(" fields, but "), "_columns", F.lit(" columns"))
+    return rows.where(F.when(F.col("_size").isNotNull(), F.raise_error(told).cast("boolean")).otherwise(True)).select(*RAW_SHEET.fieldNames())
 
 
 def scan_exports(raw: DataFrame) -> DataFrame:

@@ -1,35 +1,83 @@
-"""A store is a folder holding one Parquet table per name (``<name>.parquet``)."""
+"""A store is a folder holding one Parquet table per name (``<name>.parquet``).
+
+Tables that only make sense together can be replaced together: they are written
+to a release, a folder below the store, which becomes current by one rename. A
+store without releases holds its tables directly.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The folder of releases, in which each current one is marked by a folder named ``<number>.<release>``.
+RELEASES = "_releases"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path for any URI the cluster can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _marks(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """The number and name of each release that is or was current, in order."""
+    fs, path = _file_system(spark, f"{root.rstrip('/')}/{RELEASES}/current")
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted((int(number), release) for number, _, release in (name.partition(".") for name in names))
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table stands now: in the latest release that holds it, or in the store itself."""
+    for _, release in reversed(_marks(spark, root)):
+        path = table_path(f"{root.rstrip('/')}/{RELEASES}/{release}", name)
+        fs, p = _file_system(spark, path)
+        if fs.exists(p):
+            return path
+    return table_path(root, name)
+
+
+def release_tables(spark: SparkSession, root: str, tables: Mapping[str, tuple[DataFrame, T.StructType | None]]) -> None:
+    """Replace tables of a store, given with their schemas, all or none.
+
+    All are written first, beside the present ones; then one rename makes them
+    current. After a failure at any point the former tables stand as before.
+    Former releases stay for those who still read them.
+    """
+    release = uuid.uuid4().hex[:12]
+    folder = f"{root.rstrip('/')}/{RELEASES}"
+    for name, (df, schema) in tables.items():
+        write_table(df, f"{folder}/{release}", name, schema, mode="overwrite")
+    number = max((n for n, _ in _marks(spark, root)), default=0) + 1
+    fs, mark = _file_system(spark, f"{folder}/{release}/mark")
+    _, current = _file_system(spark, f"{folder}/current/{number}.{release}")
+    if not (fs.mkdirs(mark) and fs.mkdirs(current.getParent()) and fs.rename(mark, current)):
+        raise OSError(f"release {release} of {root} could not be made current")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the store at ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(current_path(spark, root, name))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the store holds the table (checked through Hadoop's file
-    system, so it works for any URI the cluster can read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when the store holds the table."""
+    fs, path = _file_system(spark, current_path(spark, root, name))
     return bool(fs.exists(path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
@@ -54,14 +102,14 @@ def write_table(df: DataFrame, root: str, name: str, schema: T.StructType | None
     first, as the merge jobs do.
     """
     out = df if schema is None else conform(df, schema)
-    out.write.mode(mode).parquet(table_path(root, name))
+    out.write.mode(mode).parquet(current_path(df.sparkSession, root, name))
 
 
 def copy_tables(spark: SparkSession, source: str, dest: str, names) -> None:
     """Copy tables from one store to another, for example to take a writable
     snapshot of a read-only store before merging into it."""
     for name in names:
-        read_table(spark, source, name).write.mode("overwrite").parquet(table_path(dest, name))
+        read_table(spark, source, name).write.mode("overwrite").parquet(current_path(spark, dest, name))
 
 
 def register_views(spark: SparkSession, root: str, names) -> None:

@@ -32,6 +32,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows["b.csv", 2].monocyte == 5 and rows["b.csv", 2].project is None
 
 
+def test_long_fields_and_odd_file_names(spark, tmp_path):
+    fields, long = list(SHEET_FIELDS), 'x, ""y""\n' * 100_000
+    _write(tmp_path / "a [1]+{b}%20*.csv", fields, [[{**ROW, "condition": f'"{long}"'}[f] for f in fields], [ROW[f] for f in fields]])
+    first, second = read_sheet_csv(spark, str(tmp_path)).orderBy("src_row").collect()
+    assert first.condition == long.replace('""', '"') and second.sample == "s1" and first.src_file.endswith("/a [1]+{b}%20*.csv")
+
+
 @pytest.mark.parametrize("fields, row, said", [(SHEET_FIELDS[1:], SHEET_FIELDS[1:], "c.csv lacks column.*project"),
                                                (SHEET_FIELDS, (*SHEET_FIELDS, "x"), "c.csv, record 1: 16 fields")])
 def test_a_broken_file_fails_with_its_name(spark, tmp_path, fields, row, said):
