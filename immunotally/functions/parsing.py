@@ -23,16 +23,8 @@ def missing_to_null(c: Column) -> Column:
     return F.when(~is_missing(c), c)
 
 
-def whole_number(c: Column) -> tuple[Column, Column]:
-    """Parse text as a whole number.
-
-    Returns ``(value, invalid)``: ``value`` is the bigint when the text, after
-    trimming spaces, is a decimal number equal to a whole number that fits in a
-    bigint; ``invalid`` is true when the field is present but not such a
-    number. Missing fields give a null value and ``invalid`` false.
-    """
-    text = F.trim(c)
-
+def _exact(text: Column) -> Column:
+    """The bigint that a decimal number's text equals, or null."""
     def piece(i: int) -> Column:
         return F.regexp_extract(text, _DECIMAL_TEXT, i)
 
@@ -43,8 +35,21 @@ def whole_number(c: Column) -> tuple[Column, Column]:
     whole = F.substring(digits, F.lit(1), kept)
     rest = F.substring(digits, kept + 1, F.length(digits))
     number = F.concat(piece(1), F.lit("0"), whole, F.repeat(F.lit("0"), F.greatest(F.least(shift, F.lit(20)), F.lit(0))))
-    value = (F.when(text.rlike(_PLAIN_TEXT), text.try_cast("bigint"))
-             .when(text.rlike(_DECIMAL_TEXT) & text.rlike("[0-9]") & rest.rlike(r"^0*\z"),
-                   number.try_cast("decimal(38,0)").try_cast("bigint")))
+    return F.when(text.rlike(_DECIMAL_TEXT) & text.rlike("[0-9]") & rest.rlike(r"^0*\z"),
+                  number.try_cast("decimal(38,0)").try_cast("bigint"))
+
+
+def whole_number(c: Column) -> tuple[Column, Column]:
+    """Parse text as a whole number.
+
+    Returns ``(value, invalid)``: ``value`` is the bigint when the text, after
+    trimming spaces, is a decimal number equal to a whole number that fits in a
+    bigint; ``invalid`` is true when the field is present but not such a
+    number. Missing fields give a null value and ``invalid`` false.
+    """
+    text = F.trim(c)
+    # Few fields need the long way. As a function over an array it stays out of the code that Spark
+    # generates for a row, which would grow beyond what the JVM compiles with several such fields.
+    value = F.when(text.rlike(_PLAIN_TEXT), text.try_cast("bigint")).otherwise(F.get(F.transform(F.array(text), _exact), F.lit(0)))
     present = ~is_missing(c)
     return F.when(present, value), present & value.isNull()
