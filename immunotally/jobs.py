@@ -75,16 +75,16 @@ def frequency_wide(spark: SparkSession, root: str) -> DataFrame:
 # count's exact percentage of its sample's total, rounded half up to two
 # decimals in integer arithmetic, with sample and patient attributes.
 DASHBOARD_QUERY = """
-WITH totals AS (
-  SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total_count FROM cell_counts GROUP BY sample_id)
-SELECT c.id, c.sample_id, c.population, c.count, t.total_count,
-       CASE WHEN t.total_count = 0 THEN NULL
-            ELSE sign(c.count) * sign(t.total_count)
-                 * ((20000 * abs(c.count) + abs(t.total_count)) div (2 * abs(t.total_count))) / 100.0D
+WITH counted AS (
+  SELECT id, sample_id, population, count, SUM(count) OVER (PARTITION BY sample_id) AS total_count FROM cell_counts)
+SELECT c.id, c.sample_id, c.population, c.count, c.total_count,
+       CASE WHEN c.total_count = 0 THEN NULL
+            ELSE sign(c.count) * sign(c.total_count)
+                 * ((20000 * CAST(abs(c.count) AS DECIMAL(20, 0)) + abs(c.total_count))
+                    div (2 * CAST(abs(c.total_count) AS DECIMAL(20, 0)))) / 100.0D
        END AS percentage,
        s.treatment, s.response, s.sample_type, p.indication
-FROM cell_counts c
-JOIN totals t ON c.sample_id = t.sample_id
+FROM counted c
 JOIN samples s ON c.sample_id = s.sample_id
 JOIN patients p ON s.patient_id = p.patient_id
 """
