@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immunotally.operators.frequency import null_safe_join
 from immunotally.workspace import checkpointed
 
 
@@ -63,3 +64,25 @@ def with_ordinal(df: DataFrame, order: Sequence[str], name: str, total: str | No
     out = ranged.join(F.broadcast(sizes.select(*keep)), part == F.col("_part"))
     out = out.withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
     return out.drop("_mid", "_part", "_first", "_offset")
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: str, value: str, name: str, total: str) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over the group's rows up to and
+    including this one in ``order`` (nulls last), and ``total`` = its sum over
+    the whole group. ``order`` must be unique within a group.
+
+    Each task sums a range of the order, and the sums of the ranges before it
+    are added, so a group of any size is spread over many tasks. The rows are
+    checkpointed, since both steps must see the same ranges.
+    """
+    ranged = checkpointed(df.repartitionByRange(*by, F.col(order).asc_nulls_last())
+                          .withColumn("_range", F.spark_partition_id()))
+    pieces = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_sum"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(*by, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+                           F.sum("_sum").over(group).alias(total))
+    within = (Window.partitionBy(*by, "_range").orderBy(F.col(order).asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = null_safe_join(ranged.withColumn("_within", F.sum(value).over(within)), pieces, [*by, "_range"])
+    return summed.withColumn(name, F.col("_before") + F.col("_within")).drop("_range", "_before", "_within")

@@ -6,17 +6,22 @@ count)``. The histogram combines on the map side and its size is bounded by
 the number of distinct values per group (at most 10,001 for percentages with
 two decimals), not by the number of rows, so the per-group steps that need
 ordered values never hold raw rows.
+
+Values without such a bound, such as cell counts, need ``many_values``: ranks
+then come from running sums over ranges of the values, and no task holds a
+whole group's histogram.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunotally.functions.stats import erfc, exact_mann_whitney_p
 from immunotally.operators.frequency import null_safe_join
+from immunotally.operators.reshape import running_total
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high")
 TEST_COLUMNS = ("n1", "n2", "u", "p_value", "method")
@@ -28,7 +33,27 @@ def histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def _quartiles(hist: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The histogram with its group's quartiles as the array ``_q``, found by
+    the values' places in the order."""
+    v = F.col(value)
+    placed = running_total(hist.withColumn("_known", F.when(v.isNotNull(), F.col("cnt")).otherwise(0)),
+                           by, value, "_known", "_upto", "_n")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_known") <= place) & (place < F.col("_upto")), v)).cast("double")
+
+    quartiles = []
+    for i in (1, 2, 3):
+        quarters = (F.col("_n") - 1) * i
+        low, part = F.floor(quarters / 4), F.pmod(quarters, F.lit(4)) / 4
+        quartiles.append((low, F.max(part), value_at(low), value_at(low + 1)))
+    found = placed.groupBy(*by).agg(F.array(*[
+        F.when(part > 0, (1 - part) * below + part * above).otherwise(below) for _, part, below, above in quartiles]).alias("_q"))
+    return null_safe_join(placed.drop("_known", "_upto", "_n"), found, by)
+
+
+def box_stats(df: DataFrame, by: Sequence[str], value: str, many_values: bool = False) -> DataFrame:
     """Quartiles and whiskers of ``value`` per group, as a default box plot
     draws them.
 
@@ -45,7 +70,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
     v, group = F.col(value), Window.partitionBy(*by)
     quartile = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt"))
-    known = hist.withColumn("_q", quartile.over(group))
+    known = _quartiles(hist, by, value) if many_values else hist.withColumn("_q", quartile.over(group))
     reach = (F.col("_q")[2] - F.col("_q")[0]) * 1.5
     out = known.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(v.isNotNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("n"),
@@ -70,7 +95,8 @@ def box_outliers(df: DataFrame, by: Sequence[str], value: str, stats: DataFrame
 
 
 def mann_whitney(df: DataFrame, by: Sequence[str], value: str, arm: str,
-                 first: str, second: str, groups: DataFrame | None = None) -> DataFrame:
+                 first: str, second: str, groups: DataFrame | None = None, *,
+                 weight: str | None = None, many_values: bool = False) -> DataFrame:
     """Two-sided Mann-Whitney U test of ``value`` between two arms, per group.
 
     Rows whose ``arm`` is neither ``first`` nor ``second`` are ignored. ``n1``
@@ -84,10 +110,12 @@ def mann_whitney(df: DataFrame, by: Sequence[str], value: str, arm: str,
     Midranks come from a running sum over the group's histogram, so only one
     row per distinct value is ordered. ``groups`` lists the groups to report
     (for example every panel population); by default, the groups present.
+    A row counts as often as its column ``weight`` says, once by default.
     """
     rows = df.where(F.col(arm).isin(first, second))
-    is1 = (F.col(arm) == first).cast("long")
-    is2 = (F.col(arm) == second).cast("long")
+    times = F.lit(1) if weight is None else F.col(weight)
+    is1 = F.when(F.col(arm) == first, times).otherwise(0).cast("long")
+    is2 = F.when(F.col(arm) == second, times).otherwise(0).cast("long")
     # One histogram row per (group, value), null values as a row of their
     # own; arm sizes, the null check, midranks and tie terms all come from it,
     # so the input is read once.
@@ -96,8 +124,11 @@ def mann_whitney(df: DataFrame, by: Sequence[str], value: str, arm: str,
     w = (Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     t = F.col("_c1") + F.col("_c2")
-    ranked = hist.withColumn(
-        "_mid", F.when(present, F.sum(t).over(w).cast("double") - (t - 1).cast("double") / 2))
+    if many_values:
+        ranked = running_total(hist.withColumn("_t", t), by, value, "_t", "_upto", "_all")
+    else:
+        ranked = hist.withColumn("_upto", F.sum(t).over(w))
+    ranked = ranked.withColumn("_mid", F.when(present, F.col("_upto").cast("double") - (t - 1).cast("double") / 2))
     stats = ranked.groupBy(*by).agg(
         F.sum("_c1").alias("n1"), F.sum("_c2").alias("n2"),
         F.max(~present).alias("_has_null"),

@@ -11,7 +11,7 @@ import random
 import numpy as np
 import pytest
 
-from immunotally.operators.reshape import keep_first, keep_last, with_ordinal
+from immunotally.operators.reshape import keep_first, keep_last, running_total, with_ordinal
 from immunotally.operators.stats import box_outliers, box_stats, mann_whitney
 
 
@@ -50,7 +50,15 @@ def _arm_rows(rng, group, n1, n2, pool):
     return rows
 
 
-def test_mann_whitney_matches_brute_force(spark):
+@pytest.fixture(params=[False, True], ids=["histogram", "value_ranges"])
+def many_values(request, spark):
+    """Both ways of ranking; ranges of values stay apart although they are small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield request.param
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_mann_whitney_matches_brute_force(spark, many_values):
     rng = random.Random(7)
     rows = []
     rows += _arm_rows(rng, "small_distinct", 0, 0, [0])
@@ -63,7 +71,7 @@ def test_mann_whitney_matches_brute_force(spark):
     rows += [("has_null", "yes", 1.0), ("has_null", "no", None), ("has_null", "no", 3.0)]
     rows += [("tied", "maybe", 99.0)]  # a third arm value is ignored
     df = spark.createDataFrame(rows, "g string, arm string, v double")
-    got = {r.g: r for r in mann_whitney(df, ["g"], "v", "arm", "yes", "no").collect()}
+    got = {r.g: r for r in mann_whitney(df, ["g"], "v", "arm", "yes", "no", many_values=many_values).collect()}
 
     for g in ("small_distinct", "tied", "large", "all_equal"):
         xs = [v for gg, a, v in rows if gg == g and a == "yes"]
@@ -83,7 +91,7 @@ def _quartiles(values):
     return [float(np.percentile(values, q, method="linear")) for q in (25, 50, 75)]
 
 
-def test_box_stats_and_outliers_match_brute_force(spark):
+def test_box_stats_and_outliers_match_brute_force(spark, many_values):
     rng = random.Random(3)
     groups = {
         "spread": [rng.gauss(50, 10) for _ in range(60)] + [150.0, -40.0],
@@ -92,7 +100,7 @@ def test_box_stats_and_outliers_match_brute_force(spark):
     }
     rows = [(g, round(v, 2)) for g, vs in groups.items() for v in vs] + [("spread", None), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in box_stats(df, ["g"], "v").collect()}
+    got = {r.g: r for r in box_stats(df, ["g"], "v", many_values).collect()}
     assert (got["nulls"].n, got["nulls"].q1, got["nulls"].whisker_high) == (0, None, None)
     outliers = sorted((r.g, r.v) for r in box_outliers(df, ["g"], "v").collect())
     want_out = []
@@ -128,3 +136,18 @@ def test_keep_first_and_last_keep_whole_rows(spark):
     last = {r.k: (r.v, r.w) for r in keep_last(df, ["k"], ["t"], ["v", "w"]).collect()}
     assert first == {"a": ("first", None), "b": ("only", None), None: ("null key", "z")}
     assert last == {"a": ("later", "y"), "b": ("only", None), None: ("null key", "z")}
+
+
+def test_running_total_spreads_a_group_over_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(2)
+    rows = [(g, v, rng.randint(0, 9)) for g in ("big", None) for v in rng.sample(range(10_000), 2_000)] + [("big", None, 4)]
+    df = spark.createDataFrame(rows, "g string, v long, n long")
+    got = {(r.g, r.v): (r.upto, r.all) for r in running_total(df, ["g"], "v", "n", "upto", "all").collect()}
+    want = {}
+    for g in ("big", None):
+        own = sorted((v is None, v or 0, v, n) for gg, v, n in rows if gg == g)
+        for (_, _, v, _), upto in zip(own, itertools.accumulate(n for *_, n in own)):
+            want[g, v] = (upto, sum(n for *_, n in own))
+    assert got == want
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
