@@ -3,6 +3,9 @@
 Tables that only make sense together can be replaced together: they are written
 to a release, a folder below the store, which becomes current by one rename. A
 store without releases holds its tables directly.
+
+A large table can be kept in buckets, folders by a hash of a key, so that a
+change of few keys rewrites few buckets. Readers see no difference.
 """
 
 from __future__ import annotations
@@ -10,13 +13,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 #: The folder of releases, in which each current one is marked by a folder named ``<number>.<release>``.
 RELEASES = "_releases"
+#: The column naming a row's bucket, as ``<number of buckets>-<bucket>``.
+BUCKET = "_bucket"
 
 
 def table_path(root: str, name: str) -> str:
@@ -66,7 +71,32 @@ def release_tables(spark: SparkSession, root: str, tables: Mapping[str, tuple[Da
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the store at ``root``."""
-    return spark.read.parquet(current_path(spark, root, name))
+    return spark.read.parquet(current_path(spark, root, name)).drop(BUCKET)
+
+
+def bucket_of(key: str, n: int) -> Column:
+    """The bucket of a row among ``n``, by the column ``key``."""
+    return F.concat(F.lit(f"{n}-"), F.pmod(F.xxhash64(key), F.lit(n)))
+
+
+def bucket_count(spark: SparkSession, root: str, name: str) -> int | None:
+    """In how many buckets the table is kept; None without buckets."""
+    fs, path = _file_system(spark, current_path(spark, root, name))
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) and not fs.getFileStatus(path).isFile() else []
+    return next((int(n.removeprefix(f"{BUCKET}=").split("-")[0]) for n in names if n.startswith(f"{BUCKET}=")), None)
+
+
+def read_buckets(spark: SparkSession, root: str, name: str, buckets: list[str]) -> DataFrame:
+    """The rows of the given buckets; the others are not read."""
+    return spark.read.parquet(current_path(spark, root, name)).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
+
+def write_buckets(df: DataFrame, root: str, name: str, schema: T.StructType, key: str, n: int, *, only_present: bool) -> None:
+    """Write rows to their buckets. With ``only_present``, buckets without a
+    row in ``df`` stay as they are; otherwise ``df`` replaces the whole table."""
+    rows = conform(df, schema).withColumn(BUCKET, bucket_of(key, n))
+    (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_present else "static")
+     .partitionBy(BUCKET).parquet(current_path(df.sparkSession, root, name)))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
