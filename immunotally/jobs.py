@@ -17,7 +17,10 @@ from immunotally import schema as S
 from immunotally.operators.quality import duplicate_keys, null_counts, orphans, row_counts
 from immunotally.operators.frequency import with_percentage
 from immunotally.plans import batch as bt
+from immunotally.plans import cleaning as cl
+from immunotally.plans import interim
 from immunotally.plans import load as ld
+from immunotally.plans import permutation
 from immunotally.plans import sheet as sh
 from immunotally.plans import trial as tr
 from immunotally.sources.tables import copy_tables, read_table, register_views, table_path, write_table
@@ -206,6 +209,27 @@ def response_test_by_project(spark: SparkSession, root: str) -> DataFrame:
     return tr.responder_tests(arms, spark, by=["project_id"])
 
 
+def interim_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """The responder test as it stood at the end of every month of deliveries."""
+    return interim.interim_analyses(_sheet(spark, root))
+
+
+def responder_permutation_test(spark: SparkSession, root: str) -> DataFrame:
+    """Responders against non-responders with each patient counting once, by
+    reshuffling the responses, also over all populations together."""
+    return permutation.permutation_test(response_arms(spark, root), _t(spark, root, "samples"))
+
+
+def healthy_reference_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's percentages placed among those of healthy donors."""
+    return tr.reference_ranges(annotated_frequencies(spark, root))
+
+
+def cell_count_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics of the raw cell numbers per population."""
+    return tr.cell_count_ranges(_t(spark, root, "cell_counts"))
+
+
 # --- stored-table profiles and checks ------------------------------------------
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +365,17 @@ def sheet_changes(spark: SparkSession, root: str) -> DataFrame:
     return sh.sample_changes(_sheet(spark, root), _t(spark, root, "samples"))
 
 
+def sheet_harmonise(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet with one spelling for all variants of a value."""
+    return cl.harmonise(_sheet(spark, root))
+
+
+def lab_reconciliation(spark: SparkSession, root: str, exports: DataFrame) -> DataFrame:
+    """The fields in which labs' export files, given as typed lines, disagree
+    with the sites' sheet."""
+    return cl.disagreements(exports, sheet_scan(spark, root))
+
+
 def approx_patients_per_project(spark: SparkSession, root: str) -> DataFrame:
     """Exact lines and estimated distinct patients per sheet project."""
     return sh.approx_patients_per_project(_sheet(spark, root))
@@ -370,6 +405,12 @@ def count_feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     return latest
 
 
+def panel_release(spark: SparkSession, root: str) -> DataFrame:
+    """The feed read as a stream: when each sample's panel became complete, and
+    its percentages at that moment."""
+    return fd.stream_panel_releases(spark, _feed_path(root), scratch_folder(spark, "panel_release"))
+
+
 def count_feed_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated records and cells per population and UTC hour."""
     return fd.hourly_counts(fd.first_arrivals(_t(spark, root, "count_feed")))

@@ -6,8 +6,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immunotally import schema as S
 from immunotally.functions.parsing import is_missing
@@ -25,7 +26,7 @@ def _fold(text: str) -> str:
     return " ".join(plain.lower().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def folded(texts: pd.Series) -> pd.Series:
     """Texts without case, accents and needless white space."""
     return texts.map(_fold, na_action="ignore")
@@ -72,7 +73,7 @@ def disagreements(lab: DataFrame, site: DataFrame) -> DataFrame:
 
     both = latest(lab, "lab").join(latest(site, "site"), "sample", "left")
 
-    def entry(name: str, lab_value, site_value):
+    def entry(name: str, lab_value: Column, site_value: Column) -> Column:
         return F.struct(F.lit(name).alias("column_name"), lab_value.alias("lab_value"), site_value.alias("site_value"))
 
     absent = F.col("site").isNull()

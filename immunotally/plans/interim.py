@@ -10,6 +10,7 @@ from immunotally.functions.arith import exact_percentage
 from immunotally.operators.reshape import keep_last, to_long
 from immunotally.operators.stats import mann_whitney
 from immunotally.plans import sheet as sh
+from immunotally.workspace import checkpointed
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -31,7 +32,8 @@ def interim_analyses(raw: DataFrame) -> DataFrame:
     percentages and spans are counted together, so only those counts, not the
     samples, are repeated for each month.
     """
-    parsed = sh.lines(raw)
+    # parsed once, since the lines are used for months, patients and versions
+    parsed = checkpointed(sh.lines(raw).select(*S.LINE_ORDER, "has_problem", *S.SHEET_FIELDS))
     valid = parsed.where(~F.col("has_problem"))
     # A later line never comes before a patient's first one, so the indication holds for all months.
     patients = sh.dedup_patients(raw, valid).where(F.col("indication") == S.COHORT_INDICATION).select(F.col("patient_id").alias("subject"))
@@ -40,13 +42,13 @@ def interim_analyses(raw: DataFrame) -> DataFrame:
     versions = last.withColumn("until", F.lead("month").over(Window.partitionBy("sample").orderBy("month")))
     cohort = versions.where((F.col("sample_type") == S.COHORT_SAMPLE_TYPE) & (F.col("treatment") == S.COHORT_TREATMENT)
                             & F.col("response").isin(S.RESPONDER, S.NON_RESPONDER)).join(patients, "subject", "left_semi")
-    total = sum(F.col(p) for p in S.POPULATIONS)
-    shares = cohort.select("month", "until", "response", *[exact_percentage(F.col(p), total).alias(p) for p in S.POPULATIONS])
-    spans = (to_long(shares, ["month", "until", "response"], S.POPULATIONS, "population", "percentage")
-             .where(F.col("percentage").isNotNull())
+    version = ["month", "until", "response", "total"]
+    cells = cohort.withColumn("total", sum(F.col(p) for p in S.POPULATIONS)).select(*version, *S.POPULATIONS)
+    spans = (to_long(cells, version, S.POPULATIONS, "population", "count").where(F.col("total") != 0)
+             .withColumn("percentage", exact_percentage(F.col("count"), F.col("total")))
              .groupBy("month", "until", "response", "population", "percentage").agg(F.count("*").alias("n")))
 
-    months = raw.select(month_start(F.col("file_time")).alias("month")).distinct()
+    months = parsed.select(month_start(F.col("file_time")).alias("month")).distinct()
     newest = months.agg(F.add_months(F.max("month"), 1).alias("end"), F.lit(0).alias("one"))
     in_force = F.sequence("month", F.add_months(F.coalesce("until", "end"), -1), F.expr("INTERVAL 1 MONTH"))
     known = (spans.withColumn("one", F.lit(0)).join(F.broadcast(newest), "one")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from immunotally import schema as S
 from immunotally.functions.arith import exact_percentage
-from immunotally.operators.frequency import value_counts, with_total
+from immunotally.operators.frequency import null_safe_join, value_counts, with_total
 from immunotally.operators.stats import (
     approx_quartiles,
     box_outliers,
@@ -216,6 +216,35 @@ def cohort_sizes_by_timepoint(cohort: DataFrame, samples: DataFrame) -> DataFram
                  F.count_distinct("patient_id").alias("n_patients")))
 
 
+def reference_ranges(annotated: DataFrame, healthy: str = S.HEALTHY) -> DataFrame:
+    """Where each patient's percentage lies among those of healthy donors, for
+    the same population and sample type: ``id, sample_id, population,
+    sample_type, indication, percentage, n_reference, percentile, position``.
+
+    ``annotated`` holds annotated frequency rows; a donor's samples each count.
+    Equal values count half in the percentile. ``position`` is ``low`` or
+    ``high`` outside the donors' central 95 percent, else ``normal``. Percentiles
+    come from a histogram of the two-decimal percentages, not from pairs of rows.
+    """
+    place = ["population", "sample_type", "percentage"]
+    donor = F.col("indication").eqNullSafe(healthy)
+    known = annotated.groupBy(*place).agg(F.count_if(donor & F.col("percentage").isNotNull()).alias("_equal"))
+    group = Window.partitionBy(*place[:2])
+    upto = F.sum("_equal").over(group.orderBy(F.col("percentage").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = F.sum("_equal").over(group)
+    percentile = F.when(F.col("percentage").isNotNull() & (n > 0), (upto - F.col("_equal") / 2) * 100 / n)
+    known = known.select(*place, n.alias("n_reference"), percentile.alias("percentile"))
+    position = F.when(F.col("percentile") < 2.5, "low").when(F.col("percentile") > 97.5, "high").when(F.col("percentile").isNotNull(), "normal")
+    return null_safe_join(annotated.where(~donor), known, place).select(
+        "id", "sample_id", "population", "sample_type", "indication", "percentage", "n_reference", "percentile", position.alias("position"))
+
+
+def cell_count_ranges(counts: DataFrame) -> DataFrame:
+    """Box statistics of the raw cell numbers per population, which show
+    instruments that count far too few or too many cells."""
+    return box_stats(counts.select("population", "count"), ["population"], "count", many_values=True)
+
+
 # --- course and outlook ------------------------------------------------------
 
 def change_from_baseline(counts: DataFrame, samples: DataFrame, patients: DataFrame) -> DataFrame:

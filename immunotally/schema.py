@@ -126,3 +126,6 @@ BASELINE_TIME = 0
 RESPONDER = "yes"
 NON_RESPONDER = "no"
 ALPHA = 0.05
+
+# The indication of donors without a disease.
+HEALTHY = "healthy"

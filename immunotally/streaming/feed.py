@@ -11,6 +11,9 @@ and on a streaming one alike:
 * :func:`latest_counts` keeps the latest non-null count per sample and
   population.
 
+:func:`panel_releases` tells when a sample's panel became complete, and how its
+cells were shared at that moment.
+
 Both are associative "keep the smallest/largest" reductions, so their result
 does not depend on how records are split into micro-batches. As streams
 they run as stateful aggregations (state held per key in the state store and
@@ -28,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunotally import schema as S
+from immunotally.functions.arith import exact_percentage
 from immunotally.functions.stats import normalise_population
 from immunotally.sources.tables import is_file
 
@@ -85,6 +89,31 @@ def latest_counts(feed: DataFrame) -> DataFrame:
             .select("sample_id", "population", "_w.count", "_w.recorded_at", "_w.record_id"))
 
 
+def panel_releases(records: DataFrame) -> DataFrame:
+    """One row per sample whose five panel populations have all been counted:
+    the record that completed the panel, and the sample's total and percentages
+    from the latest measurements that had arrived by then.
+
+    Records arrive in the order of ``received_at``, then ``record_id``, in
+    whatever order they are read. Null counts are ignored; populations beyond
+    the panel count towards the total. Columns: ``sample_id, record_id,
+    first_received_at, released_at, total_count`` and the panel's percentages.
+    """
+    rows = with_panel_population(records.where(F.col("count").isNotNull())).withColumn("arrival", F.struct("received_at", "record_id"))
+    firsts = rows.groupBy("sample_id", "population").agg(F.min("arrival").alias("first"))
+    in_panel = F.col("population").isin(*S.POPULATIONS)
+    released = (firsts.groupBy("sample_id").agg(
+        F.count_if(in_panel).alias("counted"), F.max(F.when(in_panel, F.col("first"))).alias("release"), F.min("first").alias("first"))
+        .where(F.col("counted") == len(S.POPULATIONS)).select("sample_id", "release", "first"))
+    known = latest_counts(rows.join(released, "sample_id").where(F.col("arrival") <= F.col("release")))
+    cells = known.groupBy("sample_id").agg(F.sum("count").cast("long").alias("total_count"), *[
+        F.max(F.when(F.col("population") == p, F.col("count"))).alias(p) for p in S.POPULATIONS])
+    return cells.join(released, "sample_id").select(
+        "sample_id", "release.record_id", F.col("first.received_at").alias("first_received_at"),
+        F.col("release.received_at").alias("released_at"), "total_count",
+        *[exact_percentage(F.col(p), F.col("total_count")).alias(p) for p in S.POPULATIONS])
+
+
 # --- batch views ------------------------------------------------------------------
 
 def hour_start(ts: Column) -> Column:
@@ -202,3 +231,15 @@ def stream_latest_counts(spark: SparkSession, feed_path: str, folder: str,
     log = f"{folder}/log"
     run_keyed_stream(latest_counts(stream), log, f"{folder}/checkpoint").awaitTermination()
     return read_change_log(spark, log, ["sample_id", "population"], ["count", "recorded_at", "record_id"])
+
+
+def stream_panel_releases(spark: SparkSession, feed_path: str, folder: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take the feed under ``feed_path`` in as a stream (checkpoint and record
+    log under ``folder``) and return the panels released by it. An earlier
+    record that is read late still moves a release to where it belongs."""
+    records = read_feed_stream(spark, feed_path, max_files_per_trigger).where(F.col("count").isNotNull())
+    log = f"{folder}/log"
+    run_keyed_stream(records.select("record_id", "sample_id", "population", "count", "recorded_at", "received_at"),
+                     log, f"{folder}/checkpoint").awaitTermination()
+    return panel_releases(spark.read.parquet(log))
