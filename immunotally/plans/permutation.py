@@ -70,7 +70,8 @@ def _reshuffled_sums(ranks: DataFrame, sizes: list[int], n1: int, seed: int) ->
         return out
 
     schema = "reshuffle long, " + ", ".join(f"{p} double" for p in S.POPULATIONS)
-    dealt = ranks.groupBy("block").applyInPandas(deal, schema)
+    # blocks are small but take long: a stated number of partitions keeps them from being put together
+    dealt = ranks.repartition(len(sizes), "block").groupBy("block").applyInPandas(deal, schema)
     return dealt.groupBy("reshuffle").agg(*[F.sum(p).alias(p) for p in S.POPULATIONS])
 
 
