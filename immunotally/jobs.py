@@ -477,6 +477,14 @@ def sheet_merge_history(spark: SparkSession, root: str) -> DataFrame:
     return ld.read_merge_history(spark, store)
 
 
+def sheet_merge_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The broken keys and missing required values that a merge of the sheet
+    leaves in the stored tables; recorded by the merge beside them."""
+    store = _working_store(spark, root, "sheet_merge_checks")
+    ld.merge_load(_sheet(spark, root), store, check_keys=True)
+    return ld.read_key_violations(spark, store)
+
+
 def sheet_file_stream_load(spark: SparkSession, root: str, landed: str) -> DataFrame:
     """Merge export files landed under ``landed`` into a copy of the stored
     tables as a file stream; final rows per table."""

@@ -65,12 +65,12 @@ def parsed_rows(raw: DataFrame) -> DataFrame:
 
 # --- problems ---------------------------------------------------------------
 
-def bad_values(raw: DataFrame) -> DataFrame:
+def bad_values(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per (line, field) that breaks the load: ``not_integer`` for an
     integer field holding text that is not a whole number, ``missing`` for a
     required field that is null or a missing-value token. ``raw_value`` is
-    the stored text."""
-    parsed = lines(raw).where(F.col("has_problem"))
+    the stored text. ``parsed`` overrides the parsed lines."""
+    parsed = (parsed if parsed is not None else lines(raw)).where(F.col("has_problem"))
     entries = []
     for f in S.SHEET_FIELDS:
         checks = []
@@ -143,8 +143,8 @@ def patient_conflicts(raw: DataFrame) -> DataFrame:
     per_line = rows.groupBy("subject", "src_file", "src_row").agg(*[F.any_value(c).alias(c) for c in attrs])
     per_subject = per_line.groupBy("subject").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        *[(F.count_distinct(c) + F.max(F.col(c).isNull()).cast("int")).alias(f"_n_{c}") for c in attrs])
-    conflicting = F.array_compact(F.array(*[F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in attrs]))
+        *[((F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1)).alias(f"_differs_{c}") for c in attrs])
+    conflicting = F.array_compact(F.array(*[F.when(F.col(f"_differs_{c}"), F.lit(c)) for c in attrs]))
     return (per_subject.withColumn("conflicting_columns", conflicting)
             .where(F.size("conflicting_columns") > 0)
             .select("subject", "n_lines", "conflicting_columns"))
@@ -188,11 +188,9 @@ def value_profile(raw: DataFrame, columns=PROFILED_COLUMNS) -> DataFrame:
     """Every distinct raw text of the categorical columns with the number of
     distinct lines holding it: ``column_name, value, n_lines, is_missing``."""
     check_fields(raw)
-    long = raw.select("src_file", "src_row", *columns).unpivot(
-        ["src_file", "src_row"], list(columns), "column_name", "value")
-    # Copies of a line are folded on the map side before counting lines.
-    per_line = long.select("column_name", "value", "src_file", "src_row").distinct()
-    return (per_line.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Copies of a line are folded before it turns into one row per column.
+    per_line = raw.groupBy("src_file", "src_row").agg(F.any_value(F.struct(*columns)).alias("_line")).select("_line.*")
+    return (per_line.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_lines"))
             .withColumn("is_missing", is_missing(F.col("value"))))
 
 
@@ -279,37 +277,39 @@ def _latest_samples(raw: DataFrame) -> DataFrame:
                          "sample_type", "treatment", "response", "time_from_treatment_start")
 
 
-def built_tables(raw: DataFrame) -> dict[str, DataFrame]:
+def built_tables(raw: DataFrame, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four tables a load derives from every line of the sheet, problems
-    included; counts carry their fresh-load ids."""
-    parsed = lines(raw)
+    included; counts carry their fresh-load ids. ``parsed`` overrides the
+    parsed lines."""
+    parsed = parsed if parsed is not None else lines(raw)
     return {
-        "projects": distinct_projects(raw),
-        "patients": dedup_patients(raw),
+        "projects": distinct_projects(parsed),
+        "patients": dedup_patients(raw, parsed),
         "samples": project_samples(raw, parsed).drop("src_file", "src_row"),
         "cell_counts": cell_count_ids(raw, parsed),
     }
 
 
-def sheet_key_checks(raw: DataFrame) -> DataFrame:
+def sheet_key_checks(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Repeated keys among the tables built from the sheet. Projects and
     patients are built by grouping on their key and cannot repeat one, so
     only sample ids are counted."""
-    per_sample = (lines(raw).where(F.col("sample").isNotNull()).groupBy("sample")
+    rows = parsed if parsed is not None else lines(raw)
+    per_sample = (rows.where(F.col("sample").isNotNull()).groupBy("sample")
                   .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
     return per_sample.select(F.lit("samples").alias("table_name"), F.lit("sample_id").alias("column_name"),
                              F.col("sample").alias("key"), "n_rows")
 
 
-def sheet_null_checks(raw: DataFrame) -> DataFrame:
+def sheet_null_checks(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Nulls in the required columns of the tables built from the sheet,
     counted in one pass over the lines plus one over the derived patients."""
-    parsed = lines(raw)
+    parsed = parsed if parsed is not None else lines(raw)
     agg = parsed.agg(
         F.count_if(F.col("sample").isNull()).alias("s_sample"),
         F.count_if(F.col("subject").isNull()).alias("s_subject"),
         sum(F.count_if(F.col(p).isNull()) for p in S.POPULATIONS).alias("c_count"))
-    patients = dedup_patients(raw).agg(F.count_if(F.col("project_id").isNull()).alias("p_project"))
+    patients = dedup_patients(raw, parsed).agg(F.count_if(F.col("project_id").isNull()).alias("p_project"))
     # Two one-row aggregates, joined on a constant key.
     rows = agg.withColumn("_one", F.lit(0)).join(F.broadcast(patients.withColumn("_one", F.lit(0))), "_one")
     entries = [
