@@ -11,8 +11,13 @@ speed. Work is skipped where one set's answers follow from another's:
   last in that order, so that lists stay short.
 * In each list, all sets are first compared with one pivot. Sets that link to
   the same pivot already share a component: their pairs are skipped later.
-* What remains is compared inside the lists. Entries are sorted by set size,
-  so a scan ends at the first entry that is too large, and long lists are cut
+* The answers of other pairs follow from the pivot's where they can: if two sets
+  differ from it in x and y n-grams, they differ from each other in at least
+  abs(x - y) and at most x + y. Only pairs in between are compared themselves.
+* Entries keep the position of their n-gram in the set. Two sets share nothing
+  but earlier n-grams before it and later ones after it. Lists are sorted by set
+  size, then position, so that a scan skips the rest of a size once positions lie
+  too far apart, and ends at the first entry that is too large. Long lists are cut
   into blocks that different tasks compare. A bitmap of each set rules out
   most pairs before any set is read in full.
 """
@@ -161,9 +166,9 @@ def link_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8, *, id_col: st
             .dropDuplicates(["id", "key"]))
     token = "partition by token"
     lists = _saved(
-        sets.select("id", "n", F.explode("first").alias("token"))
+        sets.select("id", "n", F.posexplode("first").alias("pos", "token"))
         .withColumns({"size": F.expr(f"count(*) over ({token})"), "pivot": F.expr(f"min(struct(id, n)) over ({token})")})
-        .where("size > 1").select("token", "id", "n", "size", F.col("pivot.id").alias("pivot"),
+        .where("size > 1").select("token", "id", "n", "pos", F.col("pivot.id").alias("pivot"),
                                   F.col("pivot.n").alias("pivot_n")), f"{name}-lists")
     bits = sets.select("id", "n", "bits")
 
@@ -176,23 +181,31 @@ def link_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8, *, id_col: st
              .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
              .join(bits.toDF("a", "n_a", "bits_a"), "a").join(bits.toDF("b", "n_b", "bits_b"), "b")
              .mapInPandas(compare, "a long, b long"))
-    links = verified_links(stars, docs, n, num, den, f"{name}-stars")
+    answers = compare_sets(stars, docs, n, num, den, f"{name}-stars")
+    links = answers.where("linked").select("a", "b")
     known = connected_components(links)
 
-    rest = (lists.select("token", "id").join(known.withColumnRenamed("node", "id"), "id", "left")
+    rest = (lists.select("token", "id", "pos", "pivot").join(known.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
             .withColumn("several", F.expr(f"min(component) over ({token}) <> max(component) over ({token})"))
             .where("several").join(bits, "id")
-            .withColumn("rank", F.expr("row_number() over (partition by token order by n, id) - 1"))
+            .join(answers.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "apart"), ["pivot", "id"], "left")
+            .withColumn("apart", F.expr("if(id = pivot, 0, coalesce(apart, -1))"))
+            .withColumn("rank", F.expr("row_number() over (partition by token order by n, pos, id) - 1"))
             .withColumn("blocks", F.expr(f"cast((count(*) over ({token}) - 1) / {LIST_BLOCK} as int)"))
             .withColumn("own", F.expr(f"cast(rank / {LIST_BLOCK} as int)"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks)")))
             .select("token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "own", "id", "n", "component", "bits"))
-    pairs = (rest.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "id")
-             .mapInPandas(lambda batches: _pairs_in_lists(batches, num, den), "a long, b long").distinct())
-    more = verified_links(pairs, docs, n, num, den, f"{name}-pairs")
-    final = connected_components(links.union(more))
+                    "own", "id", "n", "pos", "apart", "component", "bits"))
+    pairs = _saved(rest.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "pos", "id")
+                   .mapInPandas(lambda batches: _pairs_in_lists(batches, num, den), "a long, b long, sure boolean")
+                   .groupBy("a", "b").agg(F.bool_or("sure").alias("sure")), f"{name}-open")
+    more = compare_sets(pairs.where("not sure").select("a", "b"), docs, n, num, den, f"{name}-pairs").where("linked")
+    # an id with several sets joins what each of them equals
+    several = (signed.where("key is not null").groupBy("id")
+               .agg(F.min(F.xxhash64("key")).alias("low"), F.max(F.xxhash64("key")).alias("high")).where("low <> high"))
+    equal = signed.join(several, "id", "left_semi").join(members, "key").select(F.col("id").alias("a"), F.col("rep").alias("b"))
+    final = connected_components(links.union(more.select("a", "b")).union(pairs.where("sure").select("a", "b")).union(equal))
     return (signed.select("id", "n", "key").join(members, "key", "left")
             .join(final.withColumnRenamed("node", "rep"), "rep", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -200,36 +213,51 @@ def link_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8, *, id_col: st
 
 
 def _pairs_in_lists(batches: Iterator[pd.DataFrame], num: int, den: int) -> Iterator[pd.DataFrame]:
-    """The pairs of different components in each index list that their sizes
-    and bitmaps allow. Rows come sorted by list and size."""
+    """The pairs of different components in each index list that may link, and
+    whether they are sure to. Rows come sorted by list, size and position.
+    ``apart`` is how far a set is from the list's pivot, -1 if unknown."""
     held = None
     for batch in batches:
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
         new = 0 if held is None else len(held)
         key = rows[["token", "low", "high"]].to_numpy()
-        n, own, comp = (rows[c].to_numpy() for c in ("n", "own", "component"))
+        n, pos, apart, own, comp = (rows[c].to_numpy() for c in ("n", "pos", "apart", "own", "component"))
         ids, bits = rows["id"].to_numpy(), rows["bits"].to_numpy()
         split = key[:, 1] != key[:, 2]
-        left, step = np.arange(len(rows)), 0
+        # where the next list or size begins
+        begins = np.flatnonzero(np.append((key[1:] != key[:-1]).any(axis=1) | (n[1:] != n[:-1]), True)) + 1
+        next_size = begins[np.searchsorted(begins, np.arange(len(rows)), side="right")]
+        left = np.arange(len(rows))
+        right = np.maximum(left + 1, new)
         while len(left):
-            step += 1
-            left = left[left + step < len(rows)]
-            right = left + step
+            inside = right < len(rows)
+            left, right = left[inside], right[inside]
             go_on = (key[left] == key[right]).all(axis=1) & (den * n[left] >= num * n[right])
             left, right = left[go_on], right[go_on]
+            shared = (np.minimum(pos[left], pos[right]) + np.minimum(n[left] - pos[left], n[right] - pos[right]))
+            close = (num + den) * shared >= num * (n[left] + n[right])
             # a pair inside one block belongs to that block's own list
-            at = (comp[left] != comp[right]) & (right >= new) & (~split[left] | (own[left] != own[right]))
+            at = close & (comp[left] != comp[right]) & (~split[left] | (own[left] != own[right]))
             a, b = left[at], right[at]
+            known = (apart[a] >= 0) & (apart[b] >= 0)
+            open_ = ~known | _may_link(n[a], n[b], np.abs(apart[a] - apart[b]), num, den)
+            a, b, known = a[open_], b[open_], known[open_]
             if len(a):
-                near = _may_link(n[a], n[b], _apart(list(bits[a]), list(bits[b])), num, den)
+                sure = known & _may_link(n[a], n[b], apart[a] + apart[b], num, den)
+                near = sure | _may_link(n[a], n[b], _apart(list(bits[a]), list(bits[b])), num, den)
                 if near.any():
-                    yield pd.DataFrame({"a": np.minimum(ids[a], ids[b])[near], "b": np.maximum(ids[a], ids[b])[near]})
+                    yield pd.DataFrame({"a": np.minimum(ids[a], ids[b])[near], "b": np.maximum(ids[a], ids[b])[near],
+                                        "sure": sure[near]})
+            # later entries of this size only lie further behind
+            right = np.where(close | (pos[right] < pos[left]), right + 1, next_size[right])
         same = (key == key[-1]).all(axis=1) & (den * n >= num * n[-1])
         held = rows[same].reset_index(drop=True)
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, n: int, num: int, den: int, name: str) -> DataFrame:
-    """The pairs (a, b) whose n-gram sets are exactly similar enough."""
+def compare_sets(pairs: DataFrame, docs: DataFrame, n: int, num: int, den: int, name: str) -> DataFrame:
+    """For each pair (a, b), in how many n-grams the two sets differ (``apart``)
+    and whether they are similar enough (``linked``). Where an id stands for
+    several sets, any may link, and ``apart`` is null unless it is the same for all."""
     pairs = _saved(pairs, name)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
@@ -239,16 +267,19 @@ def verified_links(pairs: DataFrame, docs: DataFrame, n: int, num: int, den: int
 
     def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
-            keep = []
+            apart, linked = [], []
             for x, y in zip(p["x"], p["y"]):
                 x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(den * both >= num * (len(x) + len(y) - both))
-            yield p.loc[keep, ["a", "b"]]
+                apart.append(len(x) + len(y) - 2 * both)
+                linked.append(both > 0 and den * both >= num * (len(x) + len(y) - both))
+            yield p[["a", "b"]].assign(apart=apart, linked=linked)
 
     sets = docs.join(ids, "id", "left_semi").mapInPandas(full, "id long, grams binary")
     return _saved(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                  .mapInPandas(exact, "a long, b long").distinct(), f"{name}-links")
+                  .mapInPandas(exact, "a long, b long, apart long, linked boolean")
+                  .groupBy("a", "b").agg(F.expr("if(min(apart) = max(apart), min(apart), null)").alias("apart"),
+                                         F.bool_or("linked").alias("linked")), f"{name}-compared")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id") -> DataFrame:

@@ -58,6 +58,22 @@ def test_set_join_takes_empty_tables_and_null_ids(spark):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_set_join_lets_any_text_of_a_repeated_id_link(spark):
+    rng = random.Random(3)
+    bases = [[f"w{rng.randrange(300)}" for _ in range(40)] for _ in range(4)]
+    rows = [(1, ""), (2, "")]
+    for i in range(90):
+        words = list(rng.choice(bases))
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(40)] = f"e{rng.randrange(99)}"
+        rows.append((i if i < 50 else rng.randrange(50), " ".join(words)))
+    sets = [(i, _grams(t, 4)) for i, t in rows]
+    links = [(a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= 85 * len(x | y)]
+    expected = _components({i for i, _ in rows}, links)
+    got = set_join.link_sets(spark.createDataFrame(rows, "doc_id long, text string"), 4, 0.85).collect()
+    assert len(got) == len(rows) and {(r.doc_id, r.component_id) for r in got} == set(expected.items())
+
+
 @pytest.mark.parametrize("block", [4096, 32])
 def test_vector_join_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_join, "BLOCK", block)
