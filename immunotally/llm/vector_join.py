@@ -2,10 +2,10 @@
 
 Unit vectors with a cosine of at least ``c`` lie within ``sqrt(2 - 2c)`` of
 each other. Vectors are sorted by the cells of a grid of that width over the
-leading principal directions and cut into blocks. Starting from the whole
-sequence, intervals are joined with each other, part by part; two intervals
-whose bounding boxes lie further apart than the distance are skipped with all
-they hold. Only block pairs that survive are compared, vector by vector.
+leading principal directions and cut into blocks. Two blocks whose bounding
+boxes lie further apart than the distance are skipped; the others are compared,
+vector by vector. Tasks read the blocks they pair from where they were written
+once, so the space on disk grows with the vectors and not with the pairs.
 """
 
 from __future__ import annotations
@@ -17,19 +17,18 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immunotally.llm.components import connected_components
 from immunotally.workspace import scratch_folder
 
-#: Vectors in a block, and intervals that an interval splits into.
-BLOCK, PARTS = 4096, 8
+#: Vectors in a block.
+BLOCK = 4096
 #: Directions with a bounding box, and those of them that the grid sorts by.
 BOXED, SORTED = 12, 4
 #: Vectors that the principal directions are taken from. They decide how much
 #: can be skipped, not what is found.
 SAMPLE = 20_000
-#: Block pairs that one task compares.
-PAIRS_PER_TASK = 8
 
 
 def _directions(vectors: DataFrame) -> np.ndarray:
@@ -82,7 +81,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, *, id_col: str = "vec_
         return alone
     axes = _directions(classes)
     reach = float(np.sqrt(2 - 2 * cosine))
-    used = axes.shape[1]
+    # a block keeps the vectors' own precision; they are compared in double precision
+    kind = "<f4" if classes.schema["v"].dataType.elementType == T.FloatType() else "<f8"
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,9 +100,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, *, id_col: str = "vec_
         def block(rows_: pd.DataFrame) -> pd.DataFrame:
             at = np.array(rows_["at"].tolist())
             return pd.DataFrame({
-                "part": [part], "number": [count], "ids": [rows_["id"].to_numpy("<i8").tobytes()],
+                "block": [(part << 32) + count], "ids": [rows_["id"].to_numpy("<i8").tobytes()],
                 "copies": [rows_["copies"].to_numpy("<i8").tobytes()],
-                "vectors": [np.array(rows_["v"].tolist(), dtype="<f8").tobytes()],
+                "vectors": [np.array(rows_["v"].tolist(), dtype=kind).tobytes()],
                 "low": [at.min(axis=0)], "high": [at.max(axis=0)]})
 
         for batch in batches:
@@ -116,37 +116,32 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, *, id_col: str = "vec_
 
     (classes.mapInPandas(project, "id long, copies long, v array<double>, cell array<int>, at array<double>")
      .repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
-     .mapInPandas(cut, "part int, number int, ids binary, copies binary, vectors binary, low array<double>, high array<double>")
+     .mapInPandas(cut, "block long, ids binary, copies binary, vectors binary, low array<double>, high array<double>")
      .write.parquet(f"{path}/blocks"))
     blocks = spark.read.parquet(f"{path}/blocks")
-    before = (blocks.groupBy("part").agg(F.count("*").alias("n"))
-              .select("part", F.expr("sum(n) over (order by part) - n").alias("before")))
-    boxes = (blocks.select("part", "number", "low", "high").join(before, "part")
-             .select("part", "number", (F.col("before") + F.col("number")).alias("block"),
-                     *[F.col(side)[k].alias(f"{side}{k}") for side in ("low", "high") for k in range(used + 1)])
-             .checkpoint())
-    pairs = _near_blocks(boxes, reach, used + 1).checkpoint()
-    spread = max(1, -(-pairs.count() // PAIRS_PER_TASK))
-    data = blocks.join(boxes.select("part", "number", "block"), ["part", "number"]).select("block", "ids", "copies", "vectors")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p in batch.itertuples(index=False):
                 ids_a, ids_b = np.frombuffer(p.ids_a, "<i8"), np.frombuffer(p.ids_b, "<i8")
                 copies_a, copies_b = np.frombuffer(p.copies_a, "<i8"), np.frombuffer(p.copies_b, "<i8")
-                x = _unit(np.frombuffer(p.vectors_a, "<f8").reshape(len(ids_a), -1))
-                y = _unit(np.frombuffer(p.vectors_b, "<f8").reshape(len(ids_b), -1))
+                x = _unit(np.frombuffer(p.vectors_a, kind).reshape(len(ids_a), -1).astype(np.float64))
+                y = _unit(np.frombuffer(p.vectors_b, kind).reshape(len(ids_b), -1).astype(np.float64))
+                small_x, small_y = x.astype(np.float32), y.astype(np.float32)
                 others = np.zeros(len(y), dtype=np.int64)
                 for start in range(0, len(x), 1024):
-                    near = x[start:start + 1024] @ y.T >= cosine
-                    i, j = np.nonzero(near)
-                    if p.a == p.b:  # a vector is no link of itself
+                    # single precision, with room for its error, leaves few rows to compare exactly
+                    rough = small_x[start:start + 1024] @ small_y.T >= cosine - 1e-6 * x.shape[1]
+                    some = np.flatnonzero(rough.any(axis=1))
+                    i, j = np.nonzero(x[start + some] @ y.T >= cosine)
+                    i = some[i]
+                    if p.block_a == p.block_b:  # a vector is no link of itself
                         i, j = i[i + start != j], j[i + start != j]
                     if not len(i):
                         continue
                     own = ids_a[start:start + 1024]
                     links = np.bincount(i, weights=copies_b[j], minlength=len(own)).astype(np.int64)
-                    if p.a != p.b:
+                    if p.block_a != p.block_b:
                         others += np.bincount(j, weights=copies_a[start + i], minlength=len(y)).astype(np.int64)
                     names = np.concatenate([own, ids_b])
                     node, root = _forest(i, len(own) + j, len(names))
@@ -156,9 +151,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, *, id_col: str = "vec_
                 if others.any():
                     yield pd.DataFrame({"id": ids_b, "links": others, "other": ids_b})[others > 0]
 
-    compared = (pairs.join(data.toDF("a", "ids_a", "copies_a", "vectors_a"), "a")
-                .join(data.toDF("b", "ids_b", "copies_b", "vectors_b"), "b").repartition(spread)
-                .mapInPandas(compare, "id long, links long, other long"))
+    compared = _near_blocks(blocks, reach).mapInPandas(compare, "id long, links long, other long")
     compared.write.parquet(f"{path}/links")
     compared = spark.read.parquet(f"{path}/links")
     found = connected_components(compared.select(F.col("id").alias("a"), F.col("other").alias("b")))
@@ -177,21 +170,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
-def _near_blocks(boxes: DataFrame, reach: float, sides: int) -> DataFrame:
-    """The block pairs (a, b), a <= b, whose boxes are within ``reach``."""
-    last = boxes.agg(F.max("block")).first()[0]
-    depth = 0
-    while PARTS ** depth <= last:
-        depth += 1
-    pairs = boxes.sparkSession.range(1).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for level in range(depth - 1, -1, -1):
-        level_boxes = boxes.groupBy(F.expr(f"block div {PARTS ** level}").alias("i")).agg(
-            *[F.min(f"low{k}").alias(f"low{k}") for k in range(sides)],
-            *[F.max(f"high{k}").alias(f"high{k}") for k in range(sides)])
-        a, b = ([F.col("i").alias(x), F.expr(f"i div {PARTS}").alias(f"up_{x}"),
-                 *[F.col(f"{s}{k}").alias(f"{x}_{s}{k}") for s in ("low", "high") for k in range(sides)]] for x in "ab")
-        apart = sum((F.pow(F.greatest(F.lit(0.0), F.col(f"a_low{k}") - F.col(f"b_high{k}"),
-                                      F.col(f"b_low{k}") - F.col(f"a_high{k}")), 2) for k in range(sides)), F.lit(0.0))
-        pairs = (pairs.toDF("up_a", "up_b").join(level_boxes.select(*a), "up_a").join(level_boxes.select(*b), "up_b")
-                 .where("a <= b").where(apart <= reach ** 2 + 1e-9).select("a", "b"))
-    return pairs
+def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
+    """The pairs of blocks whose boxes are within ``reach``, each pair once, with
+    the columns of both (``_a`` and ``_b``). No block is shuffled: each task pairs
+    two parts of the stored blocks."""
+    a, b = (blocks.select([F.col(c).alias(f"{c}_{side}") for c in blocks.columns]) for side in "ab")
+    gaps = F.zip_with(F.zip_with("low_a", "high_b", lambda x, y: x - y), F.zip_with("low_b", "high_a", lambda x, y: x - y),
+                      lambda x, y: F.pow(F.greatest(F.lit(0.0), x, y), F.lit(2)))
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    # of (a, b) and (b, a) one is taken by turns, so that all tasks have as much to do
+    turn = F.expr("block_a = block_b or (block_a < block_b) = ((block_a + block_a div 4294967296 + block_b + block_b div 4294967296) % 2 = 0)")
+    return (a.join(b.hint("shuffle_replicate_nl"), turn & (apart <= reach ** 2 + 1e-9))
+            .drop("low_a", "high_a", "low_b", "high_b"))

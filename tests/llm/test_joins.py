@@ -92,5 +92,14 @@ def test_vector_join_matches_brute_force(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == expected
 
 
+def test_vector_join_pairs_blocks_without_shuffling_them(spark):
+    rows = [(n << 32, bytearray(b"x"), [0.5 * n], [0.5 * n + 0.1]) for n in range(6)]
+    blocks = spark.createDataFrame(rows, "block long, vectors binary, low array<double>, high array<double>")
+    pairs = vector_join._near_blocks(blocks, 0.45)
+    found = [tuple(sorted((r.block_a >> 32, r.block_b >> 32))) for r in pairs.collect()]
+    assert sorted(found) == sorted([(n, n) for n in range(6)] + [(n, n + 1) for n in range(5)])
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vector_join_takes_an_empty_table(spark):
     assert vector_join.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
