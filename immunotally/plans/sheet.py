@@ -302,14 +302,21 @@ def sheet_key_checks(raw: DataFrame, parsed: DataFrame | None = None) -> DataFra
 
 
 def sheet_null_checks(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Nulls in the required columns of the tables built from the sheet,
-    counted in one pass over the lines plus one over the derived patients."""
-    parsed = parsed if parsed is not None else lines(raw)
-    agg = parsed.agg(
-        F.count_if(F.col("sample").isNull()).alias("s_sample"),
-        F.count_if(F.col("subject").isNull()).alias("s_subject"),
-        sum(F.count_if(F.col(p).isNull()) for p in S.POPULATIONS).alias("c_count"))
-    patients = dedup_patients(raw, parsed).agg(F.count_if(F.col("project_id").isNull()).alias("p_project"))
+    """Nulls in the required columns of the tables built from the sheet.
+
+    Only rows with a null are grouped by line, and only subjects with a line
+    that lacks its project are reduced to their first line, so a task's memory
+    depends on what is missing and not on the size of the sheet."""
+    rows = parsed if parsed is not None else parsed_rows(raw)
+    nulls = {"s_sample": F.col("sample").isNull().cast("long"), "s_subject": F.col("subject").isNull().cast("long"),
+             "c_count": sum(F.col(p).isNull().cast("long") for p in S.POPULATIONS)}
+    per_line = (rows.select("src_file", "src_row", *[n.alias(name) for name, n in nulls.items()])
+                .where(sum(F.col(name) for name in nulls) > 0)
+                .groupBy("src_file", "src_row").agg(*[F.max(name).alias(name) for name in nulls]))
+    agg = per_line.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nulls])
+    unplaced = rows.where(F.col("project").isNull() & F.col("subject").isNotNull()).select("subject").distinct()
+    patients = (dedup_patients(raw, rows.join(unplaced, "subject", "left_semi"))
+                .agg(F.count_if(F.col("project_id").isNull()).alias("p_project")))
     # Two one-row aggregates, joined on a constant key.
     rows = agg.withColumn("_one", F.lit(0)).join(F.broadcast(patients.withColumn("_one", F.lit(0))), "_one")
     entries = [

@@ -140,3 +140,16 @@ def test_merges_keep_the_record_of_broken_keys_up_to_date(spark, root, scratch,
     assert [known for _, known in checked] == [False, True] and checked[1][0] < n_counts / 2
     left = _rows(ld.read_key_violations(spark, store))
     assert not any(r[3] == "s0" for r in left) and ("primary_key", "cell_counts", "id", "1", 2) in left
+
+
+def test_null_checks_shuffle_only_lines_with_nulls(spark, tmp_path):
+    """Complete lines of complete patients are left out before rows are grouped."""
+    from immunotally.plans import sheet as sh
+
+    # Made up for the test: 3000 complete lines, one of them twice, and one without a project.
+    lines = [_line("big", i, 0, f"p{i}", "50", "yes", f"s{i}") for i in range(3000)] + [_line("big", 1, 0, "p1", "50", "yes", "s1")]
+    raw = spark.createDataFrame([*lines, _line("big", 9999, 0, "q", "50", "yes", None, project=None)], RAW_SHEET)
+    found = {(r.table_name, r.column_name): r.n_rows for r in sh.sheet_null_checks(raw).collect() if r.n_rows}
+    assert found == {("patients", "project_id"): 1, ("samples", "sample_id"): 1, ("cell_counts", "sample_id"): 5}
+    plan = sh.sheet_null_checks(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "raw_" not in plan
