@@ -142,6 +142,15 @@ def test_merges_keep_the_record_of_broken_keys_up_to_date(spark, root, scratch,
     assert not any(r[3] == "s0" for r in left) and ("primary_key", "cell_counts", "id", "1", 2) in left
 
 
+def test_ids_of_counts_are_shuffled_once_and_as_numbers(spark):
+    counts = spark.createDataFrame([(1, "s1", "b_cell", 1, "a"), (1, "s2", "b_cell", 1, "b"), (2, "s2", "nk_cell", 1, "b")],
+                                   "id long, sample_id string, population string, count long, bucket string")
+    found = keys.count_findings(counts, spark.createDataFrame([("s1",), ("s2",)], "sample_id string"))
+    assert _rows(keys.violations(found)) == [("primary_key", "cell_counts", "id", "1", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id#") == 1
+
+
 def test_null_checks_shuffle_only_lines_with_nulls(spark, tmp_path):
     """Complete lines of complete patients are left out before rows are grouped."""
     from immunotally.plans import sheet as sh
