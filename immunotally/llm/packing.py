@@ -180,12 +180,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
      .write.parquet(path))
     pieces = docs.sparkSession.read.parquet(path)
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    before = counts.select("length", "part", F.expr("sum(n) over (partition by length order by part) - n").alias("before"))
+    # one number per length and part of the input: small enough for every task, so no ids are shuffled
+    slot = (F.col("part") * F.lit(size + 1).cast("long") + F.col("length")).alias("slot")
+    before = counts.select(slot, F.expr("sum(n) over (partition by length order by part) - n").alias("before"))
     total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     # the plan is small for any corpus: its size follows from ``size`` alone
     places = docs.sparkSession.createDataFrame(
         _places(plan(total, size)), "length long, first long, last long, sequence long, offset long")
-    return (pieces.join(before, ["length", "part"]).withColumn("nth", F.col("before") + F.col("number"))
+    return (pieces.select("*", slot).join(F.broadcast(before), "slot").withColumn("nth", F.col("before") + F.col("number"))
             .join(F.broadcast(places), "length").where("nth >= first and nth < last")
             .select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
                     (F.col("sequence") + F.col("nth") - F.col("first")).alias("sequence_id"), "offset", *["ids"][:keep_ids]))

@@ -254,6 +254,17 @@ def test_packing_places_every_id_once(spark):
     assert sum(r.length for r in rows) > 0.97 * 256 * len(seen)
 
 
+def test_packing_shuffles_no_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a large corpus
+    try:
+        packed = packing.pack_documents(spark.createDataFrame(ODD, DOCS), path, keep_ids=True)
+        plan = packed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_toxicity_learns_insults(spark):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in "bcdfgh" for b in ("ab", "ed", "ol", "ut", "im")]
