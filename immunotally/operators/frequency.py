@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from immunotally.functions.arith import exact_percentage
 
+#: Bits that tell which keys may occur in a table.
+SLOTS = 1 << 26
+
 
 def with_total(df: DataFrame, by: Sequence[str], value: str, name: str = "total_count") -> DataFrame:
     """Add the sum of ``value`` over each ``by`` group to every row, in one
@@ -17,6 +20,21 @@ def with_total(df: DataFrame, by: Sequence[str], value: str, name: str = "total_
     return df.withColumn(name, F.sum(value).over(Window.partitionBy(*by)))
 
 
+def likely_matches(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` occurs in ``wanted``, and those of some
+    other keys: all rows of a key stay or none.
+
+    Each key sets one of ``SLOTS`` bits, which every task gets, so a join that
+    follows need not shuffle the rows that cannot match. The bits take a bounded
+    number of megabytes, however many keys there are."""
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6).alias("_word"), F.pmod(slot, F.lit(64)).cast("int")
+    bits = (wanted.select(word, bit.alias("_bit")).groupBy("_word")
+            .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    return (df.withColumn("_word", word).join(F.broadcast(bits), "_word")
+            .where(F.getbit("_bits", bit) == 1).select(*df.columns))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key, keeping one
     copy of each key column (the left one)."""

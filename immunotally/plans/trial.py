@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from immunotally import schema as S
 from immunotally.functions.arith import exact_percentage
-from immunotally.operators.frequency import null_safe_join, value_counts, with_total
+from immunotally.operators.frequency import likely_matches, null_safe_join, value_counts, with_total
 from immunotally.operators.stats import (
     approx_quartiles,
     box_outliers,
@@ -92,9 +92,9 @@ def annotated_frequencies(counts: DataFrame, samples: DataFrame, patients: DataF
 
 
 def _annotate(counts: DataFrame, meta: DataFrame) -> DataFrame:
-    # Counts of other samples go first. Totals come before the attributes, so
-    # that a sample stored twice doesn't count its cells twice.
-    own = counts.join(meta.select("sample_id"), "sample_id", "left_semi")
+    # Most counts of other samples go first, before any shuffle. Totals come before
+    # the attributes, so that a sample stored twice doesn't count its cells twice.
+    own = likely_matches(counts, meta, "sample_id")
     return (with_total(own, ["sample_id"], "count").join(meta, "sample_id", "inner")
             .withColumn("percentage", exact_percentage(F.col("count"), F.col("total_count")))
             .select(*ANNOTATED_COLUMNS))
@@ -264,7 +264,7 @@ def change_from_baseline(counts: DataFrame, samples: DataFrame, patients: DataFr
                 .select("patient_id", "population", exact_percentage(F.col("_cells"), F.col("_total")).alias("baseline_percentage")))
     later = (cohort_samples(samples, patients).where(F.col("time_from_treatment_start") > S.BASELINE_TIME)
              .select("sample_id", "patient_id", "response", "time_from_treatment_start"))
-    own = counts.join(later.select("sample_id"), "sample_id", "left_semi")
+    own = likely_matches(counts, later, "sample_id")
     rows = (with_total(own, ["sample_id"], "count").join(later, "sample_id")
             .withColumn("percentage", exact_percentage(F.col("count"), F.col("total_count"))))
     return rows.join(baseline, ["patient_id", "population"], "left").select(

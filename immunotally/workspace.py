@@ -47,5 +47,5 @@ def stored_once(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept as Parquet in a scratch folder: several
     times smaller than a checkpoint, and readers fetch only the columns they use."""
     path = scratch_folder(df.sparkSession, "stored")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

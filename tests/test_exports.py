@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immunotally.functions.arith import exact_percentage
 from immunotally.functions.parsing import whole_number
+from immunotally.operators.frequency import likely_matches
 from immunotally.plans import trial
 from immunotally.schema import SHEET_FIELDS
 from immunotally.sources.sheet import read_sheet_csv, scan_exports
@@ -75,3 +76,23 @@ def test_a_sample_stored_twice_keeps_its_total(spark):
                                      "patient_id string, project_id string, age long, sex string, indication string")
     got = trial.annotated_frequencies(counts, samples, patients)
     assert {(r.id, r.total_count, r.percentage) for r in got.collect()} == {(1, 4, 25.0), (2, 4, 75.0)}
+
+
+def test_counts_of_other_samples_are_not_shuffled(spark):
+    counts = spark.range(5000).selectExpr("id", "concat('s', id div 5) as sample_id", "concat('p', id % 5) as population", "id as count")
+    samples = spark.range(1000).selectExpr("concat('s', id) as sample_id", "'p' as patient_id", "'PBMC' as sample_type", "'miraclib' as treatment",
+                                           "if(id % 100 = 0, 'yes', null) as response", "0L as time_from_treatment_start")
+    patients = spark.createDataFrame([("p", "prj", 40, "F", "melanoma")],
+                                     "patient_id string, project_id string, age long, sex string, indication string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        cohort = trial.response_cohort(counts, samples, patients)
+        plan = cohort._jdf.queryExecution().executedPlan().toString()
+        rows = cohort.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert {r.sample_id for r in rows} == {f"s{i}" for i in range(0, 1000, 100)} and len(rows) == 50
+    assert all(r.total_count == 25 * int(r.sample_id[1:]) + 10 for r in rows)
+    kept = likely_matches(counts, samples.where("response = 'yes'"), "sample_id")
+    assert kept.count() < 100
