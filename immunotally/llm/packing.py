@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,10 @@ class KnownParts(dict):
             self[part] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.aside = {}
+
 
 class WordEncoder:
     """Gives the ids that a lower-casing word tokenizer gives for texts, but
@@ -173,6 +178,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, size: int = 2048, end_id:
                         numbers[len(piece)] += 1
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "part", "number", "ids"]
                                    ).astype({"id": "Int64"})
+        # a Python worker outlives its task, and there are more of them than running tasks
+        encoder.known.forget()
+        pa.default_memory_pool().release_unused()
 
     path = scratch_folder(docs.sparkSession, "pieces")
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -265,6 +265,20 @@ def test_packing_shuffles_no_ids(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_packing_leaves_no_words_in_idle_workers(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [(i, f"word{i} and some more") for i in range(64)]
+    packing.pack_documents(spark.createDataFrame(texts, DOCS).repartition(8), path)
+
+    def known(batches):
+        for batch in batches:
+            parts = packing._encoder(path).known
+            yield batch.assign(id=len(parts) + len(parts.aside))
+
+    left = spark.range(8, numPartitions=8).mapInPandas(known, "id long").collect()
+    assert [r.id for r in left] == [0] * 8
+
+
 def test_toxicity_learns_insults(spark):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in "bcdfgh" for b in ("ab", "ed", "ol", "ut", "im")]
