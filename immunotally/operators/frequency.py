sheet_harmonise: shuffle only the lines that have copies

Symptom: harmonising the sheet shuffled every line twice, about seven times the size of the table it read.
Evidence: over 2.2 million lines, one shuffle of 268 MB built the result and another of 85 MB counted the spellings, both only to drop repeated lines; each sorted all lines by text before and after. The fold of the spellings ran twice.
Fix: find the repeated lines by their keys alone, bring only those together and leave all others in their partition. The most frequent spelling comes from a window, so the counts are used once.
Effect: at 1 GB of input CPU 1886 -> 460 s, shuffle 3.44 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.27 GB, longest task 48 -> 20 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 7866 -> 1944 s, shuffle 20.55 -> 1.00 GB, spill 10.15 -> 0.69 GB, read 3.70 -> 7.62 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 1682 -> 464 s, shuffle 3.44 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.27 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunotally.functions.arith import exact_percentage
+from immunotally.workspace import stored_once
 
 #: Bits that tell which keys may occur in a table.
 SLOTS = 1 << 26
@@ -35,6 +36,23 @@ def likely_matches(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
             .where(F.getbit("_bits", bit) == 1).select(*df.columns))
 
 
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal ``keys`` are copies of each other.
+
+    Only the keys are shuffled, to find those held more than once. The rows of these,
+    and of keys that share a bit with them (see :func:`likely_matches`), are then
+    brought together; all others stay in their partition."""
+    repeated = stored_once(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6).alias("_word"), F.pmod(slot, F.lit(64)).cast("int")
+    bits = (repeated.select(word, bit.alias("_bit")).groupBy("_word")
+            .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    marked = (df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+              .withColumn("_copied", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))))
+    together = marked.where("_copied").groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in df.columns if c not in keys])
+    return marked.where("NOT _copied").select(*df.columns).unionByName(together)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key, keeping one
     copy of each key column (the left one)."""

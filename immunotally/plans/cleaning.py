@@ -6,12 +6,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immunotally import schema as S
 from immunotally.functions.parsing import is_missing
+from immunotally.operators.frequency import without_copies
 from immunotally.operators.reshape import keep_last
 from immunotally.sources.sheet import check_fields
 from immunotally.workspace import checkpointed
@@ -39,15 +40,15 @@ def harmonise(raw: DataFrame) -> DataFrame:
     Variants differ in case, accents and white space only. The spelling on the
     most lines is taken, the smallest by code point among equals. Missing
     fields stay as they are. Only distinct texts are compared, and only those
-    that change are joined to the lines.
+    that change are joined to the lines. Lines without a copy are not shuffled.
     """
     check_fields(raw)
     columns = [*S.SHEET_LINEAGE, *S.SHEET_FIELDS]
-    out = raw.groupBy("src_file", "src_row").agg(*[F.any_value(c).alias(c) for c in columns[2:]])
+    out = without_copies(raw.select(*columns), ["src_file", "src_row"])
     spellings = (out.unpivot(["src_file", "src_row"], list(HARMONISED_FIELDS), "field", "text").where(~is_missing(F.col("text")))
                  .groupBy("field", "text").agg(F.count("*").alias("n")).withColumn("value", folded("text")))
-    best = spellings.groupBy("field", "value").agg(F.min_by("text", F.struct(-F.col("n"), "text")).alias("best"))
-    changed = checkpointed(spellings.join(best, ["field", "value"]).where(F.col("text") != F.col("best")).select("field", "text", "best"))
+    best = F.min_by("text", F.struct(-F.col("n"), "text")).over(Window.partitionBy("field", "value"))
+    changed = checkpointed(spellings.withColumn("best", best).where(F.col("text") != F.col("best")).select("field", "text", "best"))
     size = changed.agg(F.coalesce(F.sum(F.length("text") + F.length("best") + 50), F.lit(0)).alias("chars")).first().chars
     for field in HARMONISED_FIELDS:
         own = changed.where(F.col("field") == field).select(F.col("text").alias(field), "best")

@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from immunotally import schema as S
 from immunotally.plans import load as ld
@@ -113,6 +114,20 @@ def test_harmonise_takes_the_most_frequent_spelling(spark):
     assert_same_rows(spark_rows(harmonise(once)), spark_rows(once))
 
 
+def test_harmonise_moves_only_copied_lines(spark):
+    """A line without a copy stays in its partition; copies from different partitions become one line."""
+    time = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    parts = [[_line(f"f{part}", i, time, condition=[None, "", "x", "X"][i % 4]) for i in range(20)] for part in range(4)]
+    copied = [part[0] for part in parts]
+    rows = [line for part in parts for line in part + copied]
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), RAW_SHEET)
+    got = harmonise(raw).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted((r.src_file, r.src_row) for r in got) == [(f"f{part}", i) for part in range(4) for i in range(20)]
+    assert {r.condition for r in got} == {None, "", "X"}
+    assert {(r.src_file, r.at) for r in got if r.src_row} == {(f"f{part}", part) for part in range(4)}
+    assert harmonise(raw.limit(0)).isEmpty()
+
+
 def test_disagreements_compare_latest_lines_by_value(spark):
     early, late = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 2, 1, tzinfo=UTC)
     lab = [_line("lab", 1, early, "s1", counts=("1200.0", "2", "3", "4", "abc")), _line("lab", 2, early, "s2"), _line("lab", 3, early, "s3", sex="M"),
